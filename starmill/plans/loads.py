@@ -192,3 +192,155 @@ def assign_surrogate_keys_from(spark: SparkSession, folder: str) -> DataFrame:
     new = ids.join(known, F.col("Dealer_ID") == F.col("_k"), "left_anti")
     return assign_keys(new, "Dealer_ID", "dim_dealer_key", max_key(dim, "dim_dealer_key") + 1)
 
+
+
+# Reference SQL (DuckDB) for the loads, over the source tables as views.
+
+_BATCH = """batch AS (
+  SELECT * FROM sales_landing
+  WHERE Date_ID IS NOT NULL
+    AND ((SELECT max(last_load) FROM load_watermark) IS NULL
+         OR Date_ID > (SELECT max(last_load) FROM load_watermark)))"""
+
+
+def _dim_sql(table: str, bk: str, attr: str | None, sk: str, rule: str) -> str:
+    if attr is None:
+        members = f"members AS (SELECT DISTINCT {bk} FROM batch WHERE {bk} IS NOT NULL)"
+        existing = f"SELECT {bk}, {sk} FROM {table}"
+        new_cols = f"{bk}"
+    else:
+        if rule == "derived":
+            members = (f"members AS (SELECT DISTINCT {bk}, CASE WHEN strpos({bk}, '-') = 0 THEN {bk} "
+                       f"ELSE substr({bk}, 1, strpos({bk}, '-') - 1) END AS {attr} "
+                       f"FROM batch WHERE {bk} IS NOT NULL)")
+        else:
+            members = (f"members AS (SELECT {bk}, {attr} FROM (SELECT {bk}, {attr}, row_number() OVER "
+                       f"(PARTITION BY {bk} ORDER BY Date_ID DESC, {attr} DESC NULLS LAST) AS rn "
+                       f"FROM batch WHERE {bk} IS NOT NULL) WHERE rn = 1)")
+        existing = (f"SELECT d.{bk}, CASE WHEN m.{bk} IS NOT NULL THEN m.{attr} ELSE d.{attr} END AS {attr}, "
+                    f"d.{sk} FROM {table} d LEFT JOIN members m ON d.{bk} = m.{bk}")
+        new_cols = f"{bk}, {attr}"
+    return f"""
+WITH {_BATCH},
+{members},
+mx AS (SELECT coalesce(max({sk}), 0) AS m FROM {table})
+{existing}
+UNION ALL
+SELECT {new_cols}, CAST((SELECT m FROM mx) + row_number() OVER (ORDER BY {bk}) AS BIGINT) AS {sk}
+FROM members WHERE {bk} NOT IN (SELECT {bk} FROM {table} WHERE {bk} IS NOT NULL)
+"""
+
+
+LOAD_DIM_BRANCH_SQL = _dim_sql("dim_branch", "Branch_ID", "BranchName", "dim_branch_key", "latest")
+LOAD_DIM_DEALER_SQL = _dim_sql("dim_dealer", "Dealer_ID", "DealerName", "dim_dealer_key", "latest")
+LOAD_DIM_MODEL_SQL = _dim_sql("dim_model", "Model_ID", "model_category", "dim_model_key", "derived")
+LOAD_DIM_DATE_SQL = _dim_sql("dim_date", "Date_ID", None, "dim_date_key", "latest")
+
+
+LOAD_FACT_SALES_SQL = f"""
+WITH {_BATCH},
+nb AS ({LOAD_DIM_BRANCH_SQL}),
+nd AS ({LOAD_DIM_DEALER_SQL}),
+nm AS ({LOAD_DIM_MODEL_SQL}),
+nt AS ({LOAD_DIM_DATE_SQL}),
+kb AS (SELECT Branch_ID, min(dim_branch_key) AS k FROM nb WHERE Branch_ID IS NOT NULL GROUP BY 1),
+kd AS (SELECT Dealer_ID, min(dim_dealer_key) AS k FROM nd WHERE Dealer_ID IS NOT NULL GROUP BY 1),
+km AS (SELECT Model_ID, min(dim_model_key) AS k FROM nm WHERE Model_ID IS NOT NULL GROUP BY 1),
+kt AS (SELECT Date_ID, min(dim_date_key) AS k FROM nt WHERE Date_ID IS NOT NULL GROUP BY 1),
+src AS (
+  SELECT CAST(sum(b.Revenue) AS BIGINT) AS Revenue, CAST(sum(b.Units_Sold) AS BIGINT) AS Units_Sold,
+         kb.k AS dim_branch_key, kd.k AS dim_dealer_key, km.k AS dim_model_key, kt.k AS dim_date_key
+  FROM batch b
+  LEFT JOIN kb ON b.Branch_ID = kb.Branch_ID LEFT JOIN kd ON b.Dealer_ID = kd.Dealer_ID
+  LEFT JOIN km ON b.Model_ID = km.Model_ID LEFT JOIN kt ON b.Date_ID = kt.Date_ID
+  GROUP BY ALL),
+srcr AS (SELECT Revenue, Units_Sold, CAST(Revenue AS DOUBLE) / nullif(CAST(Units_Sold AS DOUBLE), 0) AS RevPerUnit,
+                dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key FROM src)
+SELECT CASE WHEN hit THEN s.Revenue ELSE f.Revenue END AS Revenue,
+       CASE WHEN hit THEN s.Units_Sold ELSE f.Units_Sold END AS Units_Sold,
+       CASE WHEN hit THEN s.RevPerUnit ELSE f.RevPerUnit END AS RevPerUnit,
+       f.dim_branch_key, f.dim_dealer_key, f.dim_model_key, f.dim_date_key
+FROM factsales f LEFT JOIN (SELECT *, true AS hit FROM srcr) s
+  ON f.dim_branch_key IS NOT DISTINCT FROM s.dim_branch_key AND f.dim_dealer_key IS NOT DISTINCT FROM s.dim_dealer_key
+ AND f.dim_model_key IS NOT DISTINCT FROM s.dim_model_key AND f.dim_date_key IS NOT DISTINCT FROM s.dim_date_key
+UNION ALL
+SELECT s.* FROM srcr s WHERE NOT EXISTS (
+  SELECT 1 FROM factsales f
+  WHERE f.dim_branch_key IS NOT DISTINCT FROM s.dim_branch_key AND f.dim_dealer_key IS NOT DISTINCT FROM s.dim_dealer_key
+    AND f.dim_model_key IS NOT DISTINCT FROM s.dim_model_key AND f.dim_date_key IS NOT DISTINCT FROM s.dim_date_key)
+"""
+
+INCREMENTAL_STAR_LOAD_SQL = LOAD_FACT_SALES_SQL
+REPLAY_BATCH_IDEMPOTENT_SQL = LOAD_FACT_SALES_SQL
+
+INITIAL_FULL_LOAD_SQL = """
+WITH b AS (SELECT * FROM sales_landing WHERE Date_ID IS NOT NULL),
+kb AS (SELECT Branch_ID, row_number() OVER (ORDER BY Branch_ID) AS k FROM (SELECT DISTINCT Branch_ID FROM b WHERE Branch_ID IS NOT NULL)),
+kd AS (SELECT Dealer_ID, row_number() OVER (ORDER BY Dealer_ID) AS k FROM (SELECT DISTINCT Dealer_ID FROM b WHERE Dealer_ID IS NOT NULL)),
+km AS (SELECT Model_ID, row_number() OVER (ORDER BY Model_ID) AS k FROM (SELECT DISTINCT Model_ID FROM b WHERE Model_ID IS NOT NULL)),
+kt AS (SELECT Date_ID, row_number() OVER (ORDER BY Date_ID) AS k FROM (SELECT DISTINCT Date_ID FROM b)),
+s AS (
+  SELECT CAST(sum(b.Revenue) AS BIGINT) AS Revenue, CAST(sum(b.Units_Sold) AS BIGINT) AS Units_Sold,
+         CAST(kb.k AS BIGINT) AS dim_branch_key, CAST(kd.k AS BIGINT) AS dim_dealer_key,
+         CAST(km.k AS BIGINT) AS dim_model_key, CAST(kt.k AS BIGINT) AS dim_date_key
+  FROM b LEFT JOIN kb ON b.Branch_ID = kb.Branch_ID LEFT JOIN kd ON b.Dealer_ID = kd.Dealer_ID
+  LEFT JOIN km ON b.Model_ID = km.Model_ID LEFT JOIN kt ON b.Date_ID = kt.Date_ID
+  GROUP BY ALL)
+SELECT Revenue, Units_Sold, CAST(Revenue AS DOUBLE) / nullif(CAST(Units_Sold AS DOUBLE), 0) AS RevPerUnit,
+       dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key FROM s
+"""
+
+BACKFILL_IN_WINDOWS_SQL = """
+SELECT Branch_ID, Dealer_ID, Model_ID, Date_ID, CAST(sum(Revenue) AS BIGINT) AS Revenue,
+       CAST(sum(Units_Sold) AS BIGINT) AS Units_Sold,
+       CAST(sum(Revenue) AS DOUBLE) / nullif(CAST(sum(Units_Sold) AS DOUBLE), 0) AS RevPerUnit
+FROM sales_landing WHERE Date_ID IS NOT NULL
+GROUP BY Branch_ID, Dealer_ID, Model_ID, Date_ID
+"""
+
+_KEY_MAPS = """
+kb AS (SELECT Branch_ID, min(dim_branch_key) AS k FROM dim_branch WHERE Branch_ID IS NOT NULL GROUP BY 1),
+kd AS (SELECT Dealer_ID, min(dim_dealer_key) AS k FROM dim_dealer WHERE Dealer_ID IS NOT NULL GROUP BY 1),
+km AS (SELECT Model_ID, min(dim_model_key) AS k FROM dim_model WHERE Model_ID IS NOT NULL GROUP BY 1),
+kt AS (SELECT Date_ID, min(dim_date_key) AS k FROM dim_date WHERE Date_ID IS NOT NULL GROUP BY 1)"""
+
+STAR_KEY_LOOKUP_SQL = f"""
+WITH {_KEY_MAPS}
+SELECT b.Revenue, b.Units_Sold, CAST(b.Revenue AS DOUBLE) / nullif(CAST(b.Units_Sold AS DOUBLE), 0) AS RevPerUnit,
+       kb.k AS dim_branch_key, kd.k AS dim_dealer_key, km.k AS dim_model_key, kt.k AS dim_date_key
+FROM sales_landing b
+LEFT JOIN kb ON b.Branch_ID = kb.Branch_ID LEFT JOIN kd ON b.Dealer_ID = kd.Dealer_ID
+LEFT JOIN km ON b.Model_ID = km.Model_ID LEFT JOIN kt ON b.Date_ID = kt.Date_ID
+"""
+
+COUNT_NEW_MEMBERS_SQL = f"""
+WITH {_BATCH}
+""" + "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dimension, count(*) AS batch_members,
+       count(*) FILTER (WHERE {c} IN (SELECT {c} FROM {t} WHERE {c} IS NOT NULL)) AS known_members,
+       count(*) FILTER (WHERE {c} NOT IN (SELECT {c} FROM {t} WHERE {c} IS NOT NULL)) AS new_members
+FROM (SELECT DISTINCT {c} FROM batch WHERE {c} IS NOT NULL)"""
+    for t, c in [("dim_branch", "Branch_ID"), ("dim_dealer", "Dealer_ID"),
+                 ("dim_model", "Model_ID"), ("dim_date", "Date_ID")])
+
+CHANGED_BRANCH_NAMES_SQL = f"""
+WITH {_BATCH},
+m AS (SELECT Branch_ID, BranchName FROM (SELECT Branch_ID, BranchName, row_number() OVER
+      (PARTITION BY Branch_ID ORDER BY Date_ID DESC, BranchName DESC NULLS LAST) AS rn
+      FROM batch WHERE Branch_ID IS NOT NULL) WHERE rn = 1)
+SELECT d.Branch_ID, d.dim_branch_key, d.BranchName AS old_name, m.BranchName AS new_name
+FROM dim_branch d JOIN m ON d.Branch_ID = m.Branch_ID
+WHERE d.BranchName IS DISTINCT FROM m.BranchName
+"""
+
+NEXT_SURROGATE_KEY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS dimension, CAST(coalesce(max({k}), 0) + 1 AS BIGINT) AS next_key FROM {t}"
+    for t, k in [("dim_branch", "dim_branch_key"), ("dim_dealer", "dim_dealer_key"),
+                 ("dim_model", "dim_model_key"), ("dim_date", "dim_date_key")])
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT Dealer_ID, CAST((SELECT coalesce(max(dim_dealer_key), 0) FROM dim_dealer)
+                       + row_number() OVER (ORDER BY Dealer_ID) AS BIGINT) AS dim_dealer_key
+FROM (SELECT DISTINCT Dealer_ID FROM sales_landing WHERE Dealer_ID IS NOT NULL
+      AND Dealer_ID NOT IN (SELECT Dealer_ID FROM dim_dealer WHERE Dealer_ID IS NOT NULL))
+"""
