@@ -87,7 +87,7 @@ def read_bronze(spark: SparkSession, extract: Extract) -> DataFrame:
 def seeded_state(spark: SparkSession, folder: str, root: str) -> TableStore:
     """A bookmark store under ``root`` starting from ``folder``'s bookmark table."""
     state = TableStore(spark, f"{root}/gold")
-    state.write(BOOKMARK_TABLE, sales.watermark(spark, folder).select("last_load"))
+    state.adopt(BOOKMARK_TABLE, sales.table_path(folder, BOOKMARK_TABLE))
     return state
 
 

@@ -32,9 +32,9 @@ def seeded_star(spark: SparkSession, folder: str, name: str, dims=S.DIMENSIONS,
                 with_fact: bool = True) -> Star:
     """A new star whose gold layer starts as ``folder``'s tables."""
     star = Star(spark, run_dir(spark, name))
-    star.gold.write(X.BOOKMARK_TABLE, sales.watermark(spark, folder).select("last_load"))
+    star.gold.adopt(X.BOOKMARK_TABLE, sales.table_path(folder, X.BOOKMARK_TABLE))
     for spec in dims:
-        star.gold.write(spec.name, sales.dimension(spark, folder, spec))
+        star.gold.adopt(spec.name, sales.table_path(folder, spec.name))
     if with_fact:
         star.fact.create(sales.fact(spark, folder))
     return star

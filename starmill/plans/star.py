@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,10 +88,17 @@ def load_fact(star: Star, batch: DataFrame) -> DataFrame:
     return star.fact.read()
 
 
+def load_dimensions(star: Star, silver: DataFrame) -> None:
+    """Load the four dimensions from one silver batch. They are independent,
+    so their Spark jobs are submitted concurrently and share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(S.DIMENSIONS)) as pool:
+        for f in [pool.submit(load_dimension, star, silver, spec) for spec in S.DIMENSIONS]:
+            f.result()
+
+
 def load_batch(star: Star, silver: DataFrame) -> DataFrame:
     """Dimensions first, then the fact, for one silver batch."""
-    for spec in S.DIMENSIONS:
-        load_dimension(star, silver, spec)
+    load_dimensions(star, silver)
     return load_fact(star, silver)
 
 

@@ -33,15 +33,31 @@ class TableStore:
 
     def versions(self, name: str) -> list[int]:
         out = []
-        for d in paths.child_dirs(self.spark, self.table_dir(name)):
+        base = self.table_dir(name)
+        for d in paths.child_dirs(self.spark, base):
             if d.startswith("v") and d[1:].isdigit():
-                if paths.is_committed(self.spark, f"{self.table_dir(name)}/{d}"):
+                if paths.is_committed(self.spark, f"{base}/{d}"):
                     out.append(int(d[1:]))
+        for f in paths.child_files(self.spark, base):
+            if f.startswith("v") and f.endswith(".ref") and f[1:-4].isdigit():
+                out.append(int(f[1:-4]))
         return sorted(out)
 
     def current_path(self, name: str) -> str | None:
         v = self.versions(name)
-        return f"{self.table_dir(name)}/v{v[-1]:06d}" if v else None
+        if not v:
+            return None
+        ref = f"{self.table_dir(name)}/v{v[-1]:06d}.ref"
+        if paths.exists(self.spark, ref):
+            return paths.read_text(self.spark, ref).strip()
+        return f"{self.table_dir(name)}/v{v[-1]:06d}"
+
+    def adopt(self, name: str, path: str) -> None:
+        """Make existing Parquet data at ``path`` the next version of ``name``
+        without copying it (for starting a store from tables kept elsewhere).
+        The data is only read, never changed."""
+        v = self.versions(name)
+        paths.write_text(self.spark, f"{self.table_dir(name)}/v{(v[-1] if v else 0) + 1:06d}.ref", path)
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -63,6 +79,7 @@ class TableStore:
         """Write ``df`` as the next version of ``name`` and return its path."""
         all_dirs = paths.child_dirs(self.spark, self.table_dir(name))
         taken = [int(d[1:]) for d in all_dirs if d.startswith("v") and d[1:].isdigit()]
+        taken += self.versions(name)
         nxt = (max(taken) if taken else 0) + 1
         path = f"{self.table_dir(name)}/v{nxt:06d}"
         df.write.mode("errorifexists").parquet(path)
