@@ -150,6 +150,24 @@ FROM sales_landing WHERE Branch_ID IS NOT NULL GROUP BY Branch_ID, BranchName
 """
 
 
+def dealer_name_versions(rows: DataFrame) -> DataFrame:
+    """Each name a dealer was landed with and the Date_ID span of that name:
+    the history a type-1 dealer dimension overwrites."""
+    return (rows.where(F.col("Dealer_ID").isNotNull()).groupBy("Dealer_ID", "DealerName")
+            .agg(F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),
+                 F.count(F.lit(1)).alias("sales_rows")))
+
+
+def dealer_name_versions_from(spark: SparkSession, folder: str) -> DataFrame:
+    return dealer_name_versions(_landing(spark, folder))
+
+
+DEALER_NAME_VERSIONS_SQL = """
+SELECT Dealer_ID, DealerName, min(Date_ID) AS first_date_id, max(Date_ID) AS last_date_id, count(*) AS sales_rows
+FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID, DealerName
+"""
+
+
 def dealer_first_last_sale(rows: DataFrame) -> DataFrame:
     return (rows.where(F.col("Dealer_ID").isNotNull()).groupBy("Dealer_ID")
             .agg(F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),

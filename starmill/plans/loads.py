@@ -344,3 +344,28 @@ SELECT Dealer_ID, CAST((SELECT coalesce(max(dim_dealer_key), 0) FROM dim_dealer)
 FROM (SELECT DISTINCT Dealer_ID FROM sales_landing WHERE Dealer_ID IS NOT NULL
       AND Dealer_ID NOT IN (SELECT Dealer_ID FROM dim_dealer WHERE Dealer_ID IS NOT NULL))
 """
+
+FACT_MERGE_CONFLICTS_SQL = f"""
+WITH {_BATCH},
+nb AS ({LOAD_DIM_BRANCH_SQL}),
+nd AS ({LOAD_DIM_DEALER_SQL}),
+nm AS ({LOAD_DIM_MODEL_SQL}),
+nt AS ({LOAD_DIM_DATE_SQL}),
+kb AS (SELECT Branch_ID, min(dim_branch_key) AS k FROM nb WHERE Branch_ID IS NOT NULL GROUP BY 1),
+kd AS (SELECT Dealer_ID, min(dim_dealer_key) AS k FROM nd WHERE Dealer_ID IS NOT NULL GROUP BY 1),
+km AS (SELECT Model_ID, min(dim_model_key) AS k FROM nm WHERE Model_ID IS NOT NULL GROUP BY 1),
+kt AS (SELECT Date_ID, min(dim_date_key) AS k FROM nt WHERE Date_ID IS NOT NULL GROUP BY 1),
+src AS (
+  SELECT kb.k AS dim_branch_key, kd.k AS dim_dealer_key, km.k AS dim_model_key, kt.k AS dim_date_key,
+         count(*) AS source_rows
+  FROM batch b
+  LEFT JOIN kb ON b.Branch_ID = kb.Branch_ID LEFT JOIN kd ON b.Dealer_ID = kd.Dealer_ID
+  LEFT JOIN km ON b.Model_ID = km.Model_ID LEFT JOIN kt ON b.Date_ID = kt.Date_ID
+  GROUP BY ALL HAVING count(*) > 1),
+tgt AS (SELECT dim_branch_key, dim_dealer_key, dim_model_key, dim_date_key, count(*) AS target_rows
+        FROM factsales GROUP BY ALL)
+SELECT s.dim_branch_key, s.dim_dealer_key, s.dim_model_key, s.dim_date_key, s.source_rows, t.target_rows
+FROM src s JOIN tgt t
+  ON s.dim_branch_key IS NOT DISTINCT FROM t.dim_branch_key AND s.dim_dealer_key IS NOT DISTINCT FROM t.dim_dealer_key
+ AND s.dim_model_key IS NOT DISTINCT FROM t.dim_model_key AND s.dim_date_key IS NOT DISTINCT FROM t.dim_date_key
+"""
