@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.operators.ranking import with_positions
 
+# New members numbered in one task when there are at most this many (a
+# dimension batch usually adds few); larger sets use the distributed ranking.
+SINGLE_TASK_LIMIT = 200_000
+
 
 def next_key(dim: DataFrame, sk: str) -> DataFrame:
     """One row: the greatest key plus 1, or 1 for an empty table."""
@@ -22,9 +26,18 @@ def max_key(dim: DataFrame | None, sk: str) -> int:
 
 
 def assign_keys(df: DataFrame, business_key: str, sk: str, start: int,
-                num_partitions: int | None = None) -> DataFrame:
+                num_partitions: int | None = None,
+                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
     """Give each row of ``df`` (one per distinct business key) the key
     ``start + i`` where ``i`` is its 0-based position in ascending binary order
-    of ``business_key``. The result does not depend on partitioning."""
+    of ``business_key``. The result does not depend on partitioning.
+
+    The set is counted up to ``single_task_limit + 1`` rows first: a set
+    within the limit is numbered by one ordered window in a single task (its
+    size is proven small), a larger one by the range-partitioned ranking.
+    """
+    if df.limit(single_task_limit + 1).count() <= single_task_limit:
+        w = Window.orderBy(F.col(business_key).asc_nulls_first())
+        return df.withColumn(sk, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
     ranked = with_positions(df, [business_key], out="_pos", num_partitions=num_partitions)
     return ranked.withColumn(sk, (F.col("_pos") + F.lit(start - 1)).cast("long")).drop("_pos")

@@ -389,15 +389,17 @@ def fact_silver_reconciliation(rows: DataFrame, fact: DataFrame, dims: dict[str,
     """Business-ID combinations whose fact measures disagree with the landed
     rows they come from, within the Date_IDs the date dimension covers."""
     ids = ["Branch_ID", "Dealer_ID", "Model_ID", "Date_ID"]
-    scope = dims["dim_date"].agg(F.max("Date_ID").alias("_top"))
-    silver = (rows.crossJoin(scope).where(F.col("Date_ID") <= F.col("_top"))
+    # The scope bound is one value, read once so it reaches both scans as a literal.
+    top = dims["dim_date"].agg(F.max("Date_ID")).first()[0]
+    in_scope = F.col("Date_ID") <= F.lit(top) if top is not None else F.lit(False)
+    silver = (rows.where(in_scope)
               .groupBy(*ids).agg(F.sum("Revenue").cast("long").alias("silver_revenue"),
                                  F.sum("Units_Sold").cast("long").alias("silver_units")))
     resolved = fact
     for spec in S.DIMENSIONS:
         m = attribute_by_key(dims[spec.name], spec).select(spec.surrogate_key, spec.business_key)
         resolved = resolved.join(m, spec.surrogate_key, "left")
-    f = (resolved.crossJoin(scope).where(F.col("Date_ID") <= F.col("_top"))
+    f = (resolved.where(in_scope)
          .groupBy(*[F.col(c).alias(f"_f_{c}") for c in ids])
          .agg(F.sum("Revenue").cast("long").alias("fact_revenue"),
               F.sum("Units_Sold").cast("long").alias("fact_units")))

@@ -37,11 +37,14 @@ def read_bookmark(state: TableStore) -> str | None:
     return W.bookmark_value(state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA))
 
 
-def advance_bookmark(state: TableStore, value: str | None) -> str | None:
+def advance_bookmark(state: TableStore, value: str | None, old: str | None = None,
+                     old_known: bool = False) -> str | None:
     """Store ``value`` as the bookmark unless that would move it backwards.
     The new state is one row written as a new version: readers see the old
-    row or the new one, never both or neither."""
-    old = read_bookmark(state)
+    row or the new one, never both or neither. Pass ``old`` with
+    ``old_known=True`` when the caller has just read the current value."""
+    if not old_known:
+        old = read_bookmark(state)
     new = W.next_state_value(old, value)
     if new != old:
         state.write(BOOKMARK_TABLE, W.state_frame(state.spark, new).coalesce(1))
@@ -50,13 +53,16 @@ def advance_bookmark(state: TableStore, value: str | None) -> str | None:
 
 def extract_increment(spark: SparkSession, landing: DataFrame, state: TableStore,
                       bronze_root: str, upper: str | None = None, advance: bool = True,
-                      after_write: Callable[[str], None] | None = None) -> Extract:
+                      after_write: Callable[[str], None] | None = None,
+                      upper_is_present: bool = False) -> Extract:
     """Copy the rows with ``bookmark < Date_ID <= upper`` to a bronze folder
     named after the lower bound, then move the bookmark to the batch's
     greatest ``Date_ID``.
 
     The upper bound defaults to the greatest ``Date_ID`` in ``landing``,
     captured once at the start so rows arriving mid-copy wait for the next run.
+    ``upper_is_present`` says that ``upper`` is a ``Date_ID`` of a row above
+    the bookmark, so it is the batch's greatest value and needs no scan.
     Both bounds reach the scan as literals. An empty batch writes nothing. The
     bookmark moves only after the write has committed, so a failure in between
     repeats the same batch on retry, and overwriting the same folder leaves
@@ -65,6 +71,8 @@ def extract_increment(spark: SparkSession, landing: DataFrame, state: TableStore
     lower = read_bookmark(state)
     if upper is None:
         top = W.capture(landing)
+    elif upper_is_present:
+        top = upper
     else:
         top = W.capture(filter_range(landing, "Date_ID", lower, upper))
     if top is None or (lower is not None and top.encode() <= lower.encode()):
@@ -74,7 +82,7 @@ def extract_increment(spark: SparkSession, landing: DataFrame, state: TableStore
     if after_write is not None:
         after_write(path)
     if advance:
-        advance_bookmark(state, top)
+        advance_bookmark(state, top, lower, old_known=True)
     return Extract(lower, top, path)
 
 

@@ -111,7 +111,7 @@ def backfill(spark: SparkSession, landing: DataFrame, star: Star, width: int = B
         bound = next_window_bound(landing, star.bookmark(), width)
         if bound is None:
             return windows
-        incremental_star_load(spark, landing, star, upper=bound)
+        incremental_star_load(spark, landing, star, upper=bound, upper_is_present=True)
         windows += 1
 
 

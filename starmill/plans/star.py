@@ -103,7 +103,7 @@ def load_batch(star: Star, silver: DataFrame) -> DataFrame:
 
 
 def incremental_star_load(spark: SparkSession, landing: DataFrame, star: Star,
-                          upper: str | None = None) -> DataFrame:
+                          upper: str | None = None, upper_is_present: bool = False) -> DataFrame:
     """One whole incremental load: extract past the bookmark into bronze,
     rebuild silver from that batch, load the four dimensions, merge the fact
     and only then advance the bookmark. An empty batch changes nothing.
@@ -113,13 +113,13 @@ def incremental_star_load(spark: SparkSession, landing: DataFrame, star: Star,
     load after a failure takes the same batch and is idempotent.
     """
     ext = X.extract_increment(spark, landing, star.gold, star.bronze_root,
-                              upper=upper, advance=False)
+                              upper=upper, advance=False, upper_is_present=upper_is_present)
     if ext.path is None:
         return star.fact.read_or_empty()
     write_silver(build_silver(X.read_bronze(spark, ext)), star.silver_path)
     silver = spark.read.schema(S.SILVER_SCHEMA).parquet(star.silver_path)
     fact = load_batch(star, silver)
-    X.advance_bookmark(star.gold, ext.upper)
+    X.advance_bookmark(star.gold, ext.upper, ext.lower, old_known=True)
     return fact
 
 
