@@ -33,18 +33,18 @@ def batch_folder_name(lower: str | None) -> str:
     return "_start" if lower is None else quote(lower, safe="")
 
 
-def read_bookmark(state: TableStore) -> str | None:
+def read_watermark(state: TableStore) -> str | None:
     return W.bookmark_value(state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA))
 
 
-def advance_bookmark(state: TableStore, value: str | None, old: str | None = None,
+def advance_watermark(state: TableStore, value: str | None, old: str | None = None,
                      old_known: bool = False) -> str | None:
     """Store ``value`` as the bookmark unless that would move it backwards.
     The new state is one row written as a new version: readers see the old
     row or the new one, never both or neither. Pass ``old`` with
     ``old_known=True`` when the caller has just read the current value."""
     if not old_known:
-        old = read_bookmark(state)
+        old = read_watermark(state)
     new = W.next_state_value(old, value)
     if new != old:
         state.write(BOOKMARK_TABLE, W.state_frame(state.spark, new).coalesce(1))
@@ -68,7 +68,7 @@ def extract_increment(spark: SparkSession, landing: DataFrame, state: TableStore
     repeats the same batch on retry, and overwriting the same folder leaves
     each row in bronze once.
     """
-    lower = read_bookmark(state)
+    lower = read_watermark(state)
     if upper is None:
         top = W.capture(landing)
     elif upper_is_present:
@@ -82,7 +82,7 @@ def extract_increment(spark: SparkSession, landing: DataFrame, state: TableStore
     if after_write is not None:
         after_write(path)
     if advance:
-        advance_bookmark(state, top, lower, old_known=True)
+        advance_watermark(state, top, lower, old_known=True)
     return Extract(lower, top, path)
 
 
@@ -141,7 +141,7 @@ def advance_watermark_from(spark: SparkSession, folder: str) -> DataFrame:
     """Store the landing table's greatest Date_ID as the bookmark; return the new state."""
     root = run_dir(spark, "advance-watermark")
     state = seeded_state(spark, folder, root)
-    advance_bookmark(state, W.capture(sales.landing(spark, folder)))
+    advance_watermark(state, W.capture(sales.landing(spark, folder)))
     return state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA)
 
 

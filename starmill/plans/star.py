@@ -38,17 +38,16 @@ class Star:
                                      "date_bucket", "dim_date_key", DATE_BUCKET_WIDTH)
         self.bronze_root = f"{self.root}/bronze"
         self.silver_path = f"{self.root}/silver"
-        self._staging = 0
 
     def staging(self, name: str) -> str:
-        self._staging += 1
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:8]}-{self._staging}"
+        """A new folder for one step's intermediate files."""
+        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
     def dimension(self, spec: S.DimensionSpec) -> DataFrame | None:
         return self.gold.read(spec.name, spec.schema)
 
     def bookmark(self) -> str | None:
-        return X.read_bookmark(self.gold)
+        return X.read_watermark(self.gold)
 
 
 def load_dimension(star: Star, batch: DataFrame, spec: S.DimensionSpec) -> DataFrame:
@@ -119,7 +118,7 @@ def incremental_star_load(spark: SparkSession, landing: DataFrame, star: Star,
     write_silver(build_silver(X.read_bronze(spark, ext)), star.silver_path)
     silver = spark.read.schema(S.SILVER_SCHEMA).parquet(star.silver_path)
     fact = load_batch(star, silver)
-    X.advance_bookmark(star.gold, ext.upper, ext.lower, old_known=True)
+    X.advance_watermark(star.gold, ext.upper, ext.lower, old_known=True)
     return fact
 
 

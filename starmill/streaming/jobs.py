@@ -144,7 +144,7 @@ def star_load_stream(spark: SparkSession, landing_dir: str, star: Star, checkpoi
         if top is None:
             return
         load_batch(star, silver)
-        X.advance_bookmark(star.gold, top)
+        X.advance_watermark(star.gold, top)
 
     _run(landing_stream(spark, landing_dir, file_glob, max_files).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(per_batch))

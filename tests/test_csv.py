@@ -122,3 +122,22 @@ def test_land_files_keeps_good_rows_and_quarantines_bad(spark, odd_dir, tmp_path
     assert landed.count() == conformed.where("error IS NULL").count() == good.count()
     assert bad.count() == conformed.where("error IS NOT NULL").count()
     assert bad.where("reason IS NULL OR line IS NULL").count() == 0
+
+
+def test_land_csv_maps_by_header_and_keeps_values(spark, tmp_path):
+    # A made-up file: reordered columns, CRLF line ends, an escaped quote,
+    # a fractional revenue, a bad unit count and an over-long ID.
+    long_id = "BR" + "9" * 205
+    text = ("Date_ID,Branch_ID,Revenue,Units_Sold,Dealer_ID,Model_ID,Day,Month,Year,DealerName,BranchName\r\n"
+            'DT00001,BR01,12.7,2,DLR01,Aro-M1,1,1,2021,"Say \\"Hi\\", Autos",North\r\n'
+            "DT00002,BR02,500,two,DLR02,Bex-M2,2,1,2021,Lake Autos,South\r\n"
+            f"DT00003,{long_id},7,1,DLR03,Cal-M3,3,1,2021,Ridge,East\r\n")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "batch.csv").write_bytes(text.encode())
+    good = landing.land_csv(spark, str(tmp_path / "in"), "batch.csv", str(tmp_path / "landing"),
+                            str(tmp_path / "q"))
+    rows = sorted(map(tuple, good.collect()), key=lambda r: r[5])
+    assert rows[0] == ("BR01", "DLR01", "Aro-M1", 12, 2, "DT00001", 1, 1, 2021, "North", 'Say "Hi", Autos')
+    assert rows[1][0] == long_id[:200]
+    bad = spark.read.parquet(str(tmp_path / "q" / "rows")).collect()
+    assert [r.reason for r in bad] == ["Units_Sold"]

@@ -100,7 +100,7 @@ def test_interrupted_extract_is_replaced_on_retry(spark, small_dir, tmp_path):
 
     with pytest.raises(KeyboardInterrupt):
         X.extract_increment(spark, rows, state, str(tmp_path / "bronze"), after_write=stop)
-    assert X.read_bookmark(state) == "DT01900"
+    assert X.read_watermark(state) == "DT01900"
     done = X.extract_increment(spark, rows, state, str(tmp_path / "bronze"))
     assert _bag(X.read_bronze(spark, done)) == _bag(X.batch_rows(spark, small_dir))
-    assert X.read_bookmark(state) == done.upper
+    assert X.read_watermark(state) == done.upper
