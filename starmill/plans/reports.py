@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmill.operators.ranking import with_positions
 from starmill.operators.transforms import sort_by
 from starmill.plans.silver import build_silver
 from starmill.sources import sales
@@ -250,12 +251,18 @@ FROM (SELECT Branch_ID, Date_ID, CAST(coalesce(sum(Units_Sold), 0) AS BIGINT) AS
 
 
 def dealer_rank_within_branch(rows: DataFrame) -> DataFrame:
-    """Rank of each dealer in its branch by revenue; ties share a rank."""
+    """Rank of each dealer in its branch by revenue; ties share a rank and
+    the next rank skips. Positions come from the range-partitioned ranking,
+    so a branch with very many dealers is not sorted in one task; a dealer's
+    rank is the first position holding its revenue in its branch."""
     agg = (rows.where(F.col("Branch_ID").isNotNull() & F.col("Dealer_ID").isNotNull())
            .groupBy("Branch_ID", "Dealer_ID").agg(_sum("Revenue", "revenue"))
            .where(F.col("revenue").isNotNull()))
-    w = Window.partitionBy("Branch_ID").orderBy(F.col("revenue").desc())
-    return agg.withColumn("rank", F.rank().over(w).cast("int"))
+    ranked = with_positions(agg, [F.col("revenue").desc()], ["Branch_ID"], out="_pos")
+    first = ranked.groupBy(F.col("Branch_ID").alias("_b"), F.col("revenue").alias("_r")).agg(
+        F.min("_pos").alias("_first"))
+    return ranked.join(first, (F.col("Branch_ID") == F.col("_b")) & (F.col("revenue") == F.col("_r"))).select(
+        "Branch_ID", "Dealer_ID", "revenue", F.col("_first").cast("int").alias("rank"))
 
 
 def dealer_rank_within_branch_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ def write_lines_as_files(lines: DataFrame, root: str, line_sep: str = "\r\n") ->
     """Write each ``file_name``'s lines, in ``line_no`` order, as one text
     file with ``line_sep`` line ends, under ``root/file_name=<name>/``."""
     (lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-     .select("file_name", "line").write.mode("overwrite").option("lineSep", line_sep)
+     .select("file_name", "line").write.mode("errorifexists").option("lineSep", line_sep)
      .partitionBy("file_name").text(root))
     return root
 

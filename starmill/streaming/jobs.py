@@ -9,6 +9,8 @@ processing-time trigger with the same code.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -111,8 +113,8 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
         conformed = conform_lines(df)
-        staged = batch_partition(f"{quarantine_root}/_staged", batch_id)
-        conformed.write.mode("overwrite").parquet(staged)
+        staged = f"{batch_partition(f'{quarantine_root}/_staged', batch_id)}/{uuid.uuid4().hex}"
+        conformed.write.mode("errorifexists").parquet(staged)
         c = s.read.parquet(staged)
         c.where(F.col("error").isNull()).select(*S.LANDING_COLUMNS).write.mode("overwrite").parquet(
             batch_partition(landing_root, batch_id))
@@ -137,8 +139,8 @@ def star_load_stream(spark: SparkSession, landing_dir: str, star: Star, checkpoi
     def per_batch(df: DataFrame, batch_id: int) -> None:
         lower = star.bookmark()
         rows = filter_range(df, "Date_ID", lower, None)
-        staged = f"{star.root}/_stream/batch_id={batch_id}"
-        build_silver(rows).write.mode("overwrite").parquet(staged)
+        staged = f"{star.root}/_stream/batch_id={batch_id}/{uuid.uuid4().hex}"
+        build_silver(rows).write.mode("errorifexists").parquet(staged)
         silver = df.sparkSession.read.schema(S.SILVER_SCHEMA).parquet(staged)
         top = silver.agg(F.max("Date_ID")).first()[0]
         if top is None:
