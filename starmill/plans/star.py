@@ -78,12 +78,26 @@ def fact_rows(batch: DataFrame, dims: Sequence[tuple[S.DimensionSpec, DataFrame]
                          ratio("Revenue", "Units_Sold").alias("RevPerUnit"), *keys)
 
 
-def load_fact(star: Star, batch: DataFrame) -> DataFrame:
+def load_fact(star: Star, batch: DataFrame, duplicates: str = "sum") -> DataFrame:
     """Merge a silver batch into the fact table on the four keys, using the
-    current dimensions; matched rows take the batch's measures."""
+    current dimensions; matched rows take the batch's measures.
+
+    ``duplicates="sum"`` first sums batch rows that share a key combination
+    (the fact grain), so the merge is always unambiguous. ``"error"`` keeps
+    batch rows as they are and refuses the merge when several of them would
+    update the same fact row.
+    """
     dims = [(spec, star.dimension(spec)) for spec in S.DIMENSIONS]
-    rows = fact_rows(batch, dims)
-    star.fact.merge(rows, S.FACT_KEYS, star.staging("fact"))
+    if duplicates == "sum":
+        rows, strict = fact_rows(batch, dims), False
+    elif duplicates == "error":
+        keyed = star_lookup(batch, dims, ["Revenue", "Units_Sold"])
+        rows = keyed.select("Revenue", "Units_Sold", ratio("Revenue", "Units_Sold").alias("RevPerUnit"),
+                            *S.FACT_KEYS)
+        strict = True
+    else:
+        raise ValueError("duplicates must be 'sum' or 'error'")
+    star.fact.merge(rows, S.FACT_KEYS, star.staging("fact"), strict=strict)
     return star.fact.read()
 
 

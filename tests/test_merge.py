@@ -59,3 +59,16 @@ def test_fact_merge_rewrites_only_touched_buckets(spark, tmp_path):
     assert _bag(table.read()) == Counter({
         (100, 1, 100.0, 1, 1, 1, 1): 1, (100, 1, 100.0, 1, 1, 1, 2): 1, (7, 7, 1.0, 1, 1, 1, 15): 1,
         (9, 0, None, 2, 1, 1, 16): 1, (100, 1, 100.0, 1, 1, 1, 25): 1, (6, 2, 3.0, 1, 1, 1, None): 1})
+
+
+def test_strict_fact_load_refuses_conflicts_that_sum_mode_absorbs(spark, odd_dir):
+    from starmill.plans import loads
+    from starmill.plans.star import load_dimensions, load_fact
+    conflicts = loads.fact_merge_conflicts_from(spark, odd_dir).count()
+    star = loads.seeded_star(spark, odd_dir, "strict-fact")
+    silver = loads.batch_silver(spark, odd_dir)
+    load_dimensions(star, silver)
+    if conflicts:
+        with pytest.raises(MergeCardinalityError):
+            load_fact(star, silver, duplicates="error")
+    assert load_fact(star, silver, duplicates="sum").count() > 0
