@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmill import schema as S
 from starmill.operators.dimension import changed_attributes, scd1_dimension
 from starmill.operators.keys import assign_keys, max_key
+from starmill.operators.ranking import with_positions
 from starmill.operators.lookup import star_lookup
 from starmill.operators.transforms import filter_range
 from starmill.plans import extract as X
@@ -95,11 +96,16 @@ def replay_batch_idempotent_from(spark: SparkSession, folder: str) -> DataFrame:
 BACKFILL_WINDOW = 100
 
 
-def next_window_bound(landing: DataFrame, lower: str | None, width: int) -> str | None:
-    """The ``width``-th distinct Date_ID above ``lower`` (or the last one)."""
+def window_bounds(landing: DataFrame, lower: str | None, width: int) -> list[str]:
+    """Upper bounds of consecutive windows of ``width`` distinct Date_IDs above
+    ``lower``: every ``width``-th distinct ID and the last one. The distinct
+    IDs are ranked in a distributed pass; only the bounds reach the driver."""
     ids = filter_range(landing, "Date_ID", lower, None).select("Date_ID").distinct()
-    top = ids.orderBy(F.col("Date_ID").asc()).limit(width)
-    return top.agg(F.max("Date_ID")).first()[0]
+    ranked = with_positions(ids, ["Date_ID"], out="_pos")
+    last = ranked.agg(F.max("_pos").alias("_n"))
+    picked = ranked.crossJoin(last).where(
+        (F.col("_pos") % F.lit(width) == 0) | (F.col("_pos") == F.col("_n")))
+    return sorted((r[0] for r in picked.select("Date_ID").collect()), key=lambda v: v.encode())
 
 
 def backfill(spark: SparkSession, landing: DataFrame, star: Star, width: int = BACKFILL_WINDOW) -> int:
@@ -107,12 +113,10 @@ def backfill(spark: SparkSession, landing: DataFrame, star: Star, width: int = B
     bookmark is written after each window, so a stopped backfill resumes from
     it. Returns the number of windows loaded."""
     windows = 0
-    while True:
-        bound = next_window_bound(landing, star.bookmark(), width)
-        if bound is None:
-            return windows
+    for bound in window_bounds(landing, star.bookmark(), width):
         incremental_star_load(spark, landing, star, upper=bound, upper_is_present=True)
         windows += 1
+    return windows
 
 
 def backfill_in_windows_from(spark: SparkSession, folder: str) -> DataFrame:
