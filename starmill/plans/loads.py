@@ -198,7 +198,7 @@ def assign_surrogate_keys_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the loads, over the source tables as views.
+# Expected-result SQL (DuckDB) for the loads, over the source tables as views.
 
 _BATCH = """batch AS (
   SELECT * FROM sales_landing
