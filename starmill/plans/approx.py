@@ -92,4 +92,5 @@ AUDIT_SEED = 20240101
 
 
 def stratified_sample_by_branch_from(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% audit sample of landing rows drawn within each branch."""
     return stratified_sample(sales.landing(spark, folder), "Branch_ID", AUDIT_FRACTION, AUDIT_SEED)

@@ -123,6 +123,7 @@ FROM r WHERE rn = 1 AND triples >= 2
 
 
 def distinct_branch_members(rows: DataFrame) -> DataFrame:
+    """Distinct (Branch_ID, BranchName) pairs, as the branch dimension load reads them."""
     return rows.select("Branch_ID", "BranchName").distinct()
 
 
@@ -169,6 +170,7 @@ FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID, DealerName
 
 
 def dealer_first_last_sale(rows: DataFrame) -> DataFrame:
+    """Each dealer's first and last Date_ID, sales rows and number of branches."""
     return (rows.where(F.col("Dealer_ID").isNotNull()).groupBy("Dealer_ID")
             .agg(F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),
                  F.count(F.lit(1)).alias("sales_rows"), F.countDistinct("Branch_ID").alias("branches")))
@@ -186,6 +188,7 @@ FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID
 
 
 def branch_dealer_pairs(rows: DataFrame) -> DataFrame:
+    """Every branch and dealer pair that traded, with rows, units and Date_ID span."""
     return (rows.where(F.col("Branch_ID").isNotNull() & F.col("Dealer_ID").isNotNull())
             .groupBy("Branch_ID", "Dealer_ID")
             .agg(F.count(F.lit(1)).alias("sales_rows"), F.sum("Units_Sold").cast("long").alias("units"),

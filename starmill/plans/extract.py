@@ -134,6 +134,7 @@ def resume_extract_after_failure_from(spark: SparkSession, folder: str) -> DataF
 
 
 def high_watermark_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The landing table's greatest Date_ID: the upper bound the next extract captures."""
     return W.high_watermark(sales.landing(spark, folder))
 
 

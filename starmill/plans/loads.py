@@ -52,18 +52,22 @@ def _load_one(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> DataFr
 
 
 def load_dim_branch_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-1 load of the branch dimension from the batch past the bookmark."""
     return _load_one(spark, folder, S.DIM_BRANCH)
 
 
 def load_dim_dealer_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Type-1 load of the dealer dimension from the batch past the bookmark."""
     return _load_one(spark, folder, S.DIM_DEALER)
 
 
 def load_dim_model_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Load of the model dimension (category derived from the ID) from the batch past the bookmark."""
     return _load_one(spark, folder, S.DIM_MODEL)
 
 
 def load_dim_date_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Load of the key-only date dimension from the batch past the bookmark."""
     return _load_one(spark, folder, S.DIM_DATE)
 
 
@@ -157,6 +161,7 @@ def count_new_members_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def changed_branch_names_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Known branches whose batch name differs from the stored one: what a type-1 load overwrites."""
     return changed_attributes(X.batch_rows(spark, folder),
                               sales.dimension(spark, folder, S.DIM_BRANCH), S.DIM_BRANCH)
 
@@ -178,6 +183,7 @@ def fact_merge_conflicts_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_surrogate_key_from(spark: SparkSession, folder: str) -> DataFrame:
+    """First free surrogate key of each dimension."""
     parts = [sales.dimension(spark, folder, spec).agg(
         F.lit(spec.name).alias("dimension"),
         (F.coalesce(F.max(spec.surrogate_key), F.lit(0)) + 1).cast("long").alias("next_key"))

@@ -65,6 +65,7 @@ FROM sales_landing GROUP BY Year, Branch_ID
 
 
 def units_by_dealer_year(rows: DataFrame) -> DataFrame:
+    """Units per year and dealer ID (NULLs form groups; IDs compared exactly)."""
     return rows.groupBy("Year", "Dealer_ID").agg(_sum("Units_Sold", "units"))
 
 
@@ -136,6 +137,7 @@ def top_per_group(agg: DataFrame, group: str, order: list, k: int, rank_col: str
 
 
 def top_dealers_per_year(rows: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` dealers with the highest revenue in each year, ties broken by dealer ID."""
     agg = (rows.where(F.col("Year").isNotNull() & F.col("Dealer_ID").isNotNull())
            .groupBy("Year", "Dealer_ID").agg(_sum("Revenue", "revenue"))
            .where(F.col("revenue").isNotNull()))
@@ -157,6 +159,7 @@ WHERE rank <= 10
 
 
 def top_models_per_branch(rows: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` best-selling models by units at each branch, ties broken by model ID."""
     agg = (rows.where(F.col("Branch_ID").isNotNull() & F.col("Model_ID").isNotNull())
            .groupBy("Branch_ID", "Model_ID").agg(_sum("Units_Sold", "units"))
            .where(F.col("units").isNotNull()))
@@ -277,6 +280,7 @@ FROM (SELECT Branch_ID, Dealer_ID, CAST(sum(Revenue) AS BIGINT) AS revenue FROM
 
 
 def daily_sales_totals(rows: DataFrame) -> DataFrame:
+    """Revenue, units, rows and distinct dealers per Date_ID."""
     return rows.groupBy("Date_ID").agg(
         _sum("Revenue", "revenue"), _sum("Units_Sold", "units"),
         F.count(F.lit(1)).alias("sales_rows"), F.countDistinct("Dealer_ID").alias("dealers"))

@@ -38,6 +38,7 @@ def build_silver_sales_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_legacy_layout_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver over every landed row, in the original layout for older consumers."""
     return legacy_layout(build_silver(sales.landing(spark, folder)))
 
 

@@ -175,10 +175,12 @@ def _aggregate_from(spark: SparkSession, folder: str, name: str, build) -> DataF
 
 
 def stream_units_by_year_branch_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The units-by-year-and-branch report kept current over the landing stream (restarted once)."""
     return _aggregate_from(spark, folder, "stream-units", units_by_year_branch_stream)
 
 
 def stream_dealer_units_running_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Running rows, units, revenue and last Date_ID per dealer over the landing stream (restarted once)."""
     return _aggregate_from(spark, folder, "stream-dealers", dealer_running_totals_stream)
 
 
