@@ -24,7 +24,7 @@ from starmill.plans.loads import seeded_star
 from starmill.plans.silver import build_silver
 from starmill.plans.star import Star, load_batch
 from starmill.session import run_dir
-from starmill.sources import sales
+from starmill.sources import paths, sales
 from starmill.streaming.sinks import EpochTable, batch_partition
 
 LINES_SCHEMA = T.StructType([
@@ -105,13 +105,12 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
     """
     def per_batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
-        try:
-            done = s.read.parquet(processed_root).where(F.col("batch_id") < batch_id).select(
-                F.col("file_name").alias("_done"))
+        earlier = [d for d in paths.child_dirs(s, processed_root)
+                   if d.startswith("batch_id=") and int(d.split("=", 1)[1]) < batch_id]
+        if earlier:
+            done = (s.read.schema("file_name string, batch_id long").parquet(processed_root)
+                    .where(F.col("batch_id") < batch_id).select(F.col("file_name").alias("_done")))
             df = df.join(done, F.col("file_name") == F.col("_done"), "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
         conformed = conform_lines(df)
         staged = f"{batch_partition(f'{quarantine_root}/_staged', batch_id)}/{uuid.uuid4().hex}"
         conformed.write.mode("errorifexists").parquet(staged)
