@@ -72,3 +72,11 @@ def test_strict_fact_load_refuses_conflicts_that_sum_mode_absorbs(spark, odd_dir
         with pytest.raises(MergeCardinalityError):
             load_fact(star, silver, duplicates="error")
     assert load_fact(star, silver, duplicates="sum").count() > 0
+
+
+def test_versions_swap_the_catalog_table(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "gold"), catalog_schema="gold_test")
+    store.write("t", spark.createDataFrame([(1, 1, "a")], SCHEMA))
+    store.write("t", spark.createDataFrame([(1, 1, "b"), (2, 2, "c")], SCHEMA))
+    assert _bag(spark.table("gold_test.t")) == Counter({(1, 1, "b"): 1, (2, 2, "c"): 1})
+    assert store.current_path("t").endswith("v000002")

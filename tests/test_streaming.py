@@ -54,3 +54,9 @@ def test_file_stream_lands_each_file_once(spark, odd_dir, tmp_path):
                               str(tmp_path / "done"), str(tmp_path / "ckpt"), max_files=1)
     got = spark.read.parquet(str(tmp_path / "landing")).select(*landing.S.LANDING_COLUMNS)
     assert _bag(got) == _bag(landing.land_sales_files_from(spark, odd_dir))
+
+
+def test_streamed_star_load_equals_batch_load_for_one_micro_batch(spark, odd_dir):
+    from starmill.plans import loads
+    streamed = jobs.stream_star_load_from(spark, odd_dir)
+    assert _bag(streamed) == _bag(loads.load_fact_sales_from(spark, odd_dir))
