@@ -39,9 +39,11 @@ def with_positions(df: DataFrame, order: Sequence[Column | str], group_cols: Seq
     ensure_checkpoint_dir(spark)
     group_cols = list(group_cols)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + [_order(c) for c in order]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges, which keeps every partition a contiguous slice of the order.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     part = F.spark_partition_id()
-    ranged = (df.repartitionByRange(n, *keys)
+    ranged = (ranged
               .sortWithinPartitions(*keys)
               .withColumn("_part", part)
               .withColumn("_idx", F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33))
