@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,7 +68,10 @@ def forecast_branch_monthly_units(rows: DataFrame, horizon: int = HORIZON) -> Da
 
     Rows are first aggregated to one row per branch and month in Spark, so
     each branch's series handed to pandas is bounded by the calendar, not by
-    its sales volume; the per-branch fits run in parallel across tasks."""
+    its sales volume; the per-branch fits run in parallel across tasks.
+    The fitting code is shipped with the tasks, so executors need only numpy
+    and pandas, not this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return monthly_units(rows).groupBy("Branch_ID").applyInPandas(
         lambda pdf: fit_and_forecast(pdf, horizon), FORECAST_SCHEMA)
 
