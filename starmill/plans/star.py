@@ -23,17 +23,16 @@ from starmill.plans import extract as X
 from starmill.plans.silver import build_silver, write_silver
 from starmill.sources.tables import TableStore
 
-# Fact rows are stored in buckets of this many consecutive date keys. Date keys
-# are dense in Date_ID order, so a batch of recent days touches one or two
-# buckets and a merge rewrites about a week of facts per touched bucket.
-DATE_BUCKET_WIDTH = 8
+# Fact rows are stored in buckets of consecutive date keys, sized when the
+# fact table is created (see PartitionedTable); pass a width to fix it.
+DATE_BUCKET_WIDTH = None
 
 
 class Star:
     """Locations of one star schema and its staging areas."""
 
     def __init__(self, spark: SparkSession, root: str, catalog_schema: str | None = None,
-                 date_bucket_width: int = DATE_BUCKET_WIDTH):
+                 date_bucket_width: int | None = DATE_BUCKET_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.gold = TableStore(spark, f"{self.root}/gold", catalog_schema)
