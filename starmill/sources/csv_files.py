@@ -25,26 +25,29 @@ def read_header_mapped_csv(spark: SparkSession, root: str, columns: Sequence[str
     """Read the CSV files written under ``root`` with columns chosen by header name.
 
     Spark applies a CSV schema by position, so files are grouped by header
-    layout (the distinct header lines, a handful) and each layout is read in
-    one scan with its own schema, then selected by name. Absent columns are
-    NULL; every value is text, exactly as written.
+    layout and each layout is read in one scan with its own schema, then
+    selected by name. Only the distinct header lines (a handful) reach the
+    driver; each layout's files are picked by a semi-join on ``file_name``,
+    which dynamic partition pruning turns into a scan of just those files.
+    Absent columns are NULL; every value is text, exactly as written.
     """
     texts = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(root)
     # The header is the first line of the split that starts each file.
     first = (texts.where(F.col("_metadata.file_block_start") == 0)
              .select("file_name", "value", F.monotonically_increasing_id().alias("_i"))
-             .groupBy("file_name").agg(F.min_by("value", "_i").alias("header")))
-    layouts = (first.withColumn("header", F.regexp_replace("header", "\r$", ""))
-               .groupBy("header").agg(F.collect_list("file_name").alias("files")).collect())
+             .groupBy("file_name").agg(F.min_by("value", "_i").alias("header"))
+             .withColumn("header", F.regexp_replace("header", "\r$", ""))
+             .cache())
+    layouts = [r["header"] for r in first.select("header").distinct().collect()]
     parts = []
-    for row in layouts:
-        names = [n for n in spark.createDataFrame([(row["header"],)], "h string")
-                 .select(split_fields("h").alias("a")).first()["a"]]
+    for header in layouts:
+        names = spark.createDataFrame([(header,)], "h string").select(
+            split_fields("h").alias("a")).first()["a"]
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))]
                               + [T.StructField("file_name", T.StringType())])
-        # Partition pruning on file_name limits this scan to the layout's files.
+        files = first.where(F.col("header") == F.lit(header)).select("file_name")
         df = (spark.read.schema(schema).option("header", True).option("escape", "\\")
-              .option("quote", '"').csv(root).where(F.col("file_name").isin(row["files"])))
+              .option("quote", '"').csv(root).join(files, "file_name", "left_semi"))
         pos = {n: i for i, n in reversed(list(enumerate(names)))}
         parts.append(df.select(
             F.col("file_name"),
