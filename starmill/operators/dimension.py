@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import model_category
-from starmill.operators.keys import assign_keys, max_key
+from starmill.operators.keys import SINGLE_TASK_LIMIT, assign_keys
 from starmill.schema import DimensionSpec
 
 
@@ -40,7 +40,6 @@ def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionS
     if current is None:
         current = batch.sparkSession.createDataFrame([], spec.schema)
     current = current.select(*spec.columns)
-    start = max_key(current, sk) + 1
     if attr is None:
         updated = current
     else:
@@ -50,7 +49,11 @@ def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionS
             bk, F.when(F.col("_hit"), F.col("_m_attr")).otherwise(F.col(attr)).alias(attr), sk)
     known = current.select(F.col(bk).alias("_k_id")).where(F.col("_k_id").isNotNull())
     new = members.join(known, F.col(bk) == F.col("_k_id"), "left_anti")
-    keyed = assign_keys(new, bk, sk, start, num_partitions=num_partitions)
+    # One job reads both the first free key and the (capped) number of new members.
+    stats = current.agg(F.coalesce(F.max(sk), F.lit(0)).alias("_m")).crossJoin(
+        new.limit(SINGLE_TASK_LIMIT + 1).agg(F.count(F.lit(1)).alias("_n"))).first()
+    keyed = assign_keys(new, bk, sk, int(stats["_m"]) + 1, num_partitions=num_partitions,
+                        known_count=int(stats["_n"]))
     return updated.unionByName(keyed.select(*spec.columns))
 
 

@@ -27,16 +27,19 @@ def max_key(dim: DataFrame | None, sk: str) -> int:
 
 def assign_keys(df: DataFrame, business_key: str, sk: str, start: int,
                 num_partitions: int | None = None,
-                single_task_limit: int = SINGLE_TASK_LIMIT) -> DataFrame:
+                single_task_limit: int = SINGLE_TASK_LIMIT,
+                known_count: int | None = None) -> DataFrame:
     """Give each row of ``df`` (one per distinct business key) the key
     ``start + i`` where ``i`` is its 0-based position in ascending binary order
     of ``business_key``. The result does not depend on partitioning.
 
-    The set is counted up to ``single_task_limit + 1`` rows first: a set
-    within the limit is numbered by one ordered window in a single task (its
-    size is proven small), a larger one by the range-partitioned ranking.
+    The set is counted up to ``single_task_limit + 1`` rows first (or the
+    caller passes that count as ``known_count``): a set within the limit is
+    numbered by one ordered window in a single task (its size is proven
+    small), a larger one by the range-partitioned ranking.
     """
-    if df.limit(single_task_limit + 1).count() <= single_task_limit:
+    n = known_count if known_count is not None else df.limit(single_task_limit + 1).count()
+    if n <= single_task_limit:
         w = Window.orderBy(F.col(business_key).asc_nulls_first())
         return df.withColumn(sk, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
     ranked = with_positions(df, [business_key], out="_pos", num_partitions=num_partitions)
