@@ -33,8 +33,20 @@ def batch_folder_name(lower: str | None) -> str:
     return "_start" if lower is None else quote(lower, safe="")
 
 
+# Bookmark values already read, by (table folder, committed version). A
+# version never changes once committed, so a listing validates the entry.
+_BOOKMARKS: dict[tuple[str, int], str | None] = {}
+
+
 def read_watermark(state: TableStore) -> str | None:
-    return W.bookmark_value(state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA))
+    """The stored bookmark: greatest non-NULL ``last_load``, or None."""
+    versions = state.versions(BOOKMARK_TABLE)
+    if not versions:
+        return None
+    key = (state.table_dir(BOOKMARK_TABLE), versions[-1])
+    if key not in _BOOKMARKS:
+        _BOOKMARKS[key] = W.bookmark_value(state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA))
+    return _BOOKMARKS[key]
 
 
 def advance_watermark(state: TableStore, value: str | None, old: str | None = None,
@@ -47,7 +59,8 @@ def advance_watermark(state: TableStore, value: str | None, old: str | None = No
         old = read_watermark(state)
     new = W.next_state_value(old, value)
     if new != old:
-        state.write(BOOKMARK_TABLE, W.state_frame(state.spark, new).coalesce(1))
+        path = state.write(BOOKMARK_TABLE, W.state_frame(state.spark, new).coalesce(1))
+        _BOOKMARKS[(state.table_dir(BOOKMARK_TABLE), int(path.rsplit("/v", 1)[1]))] = new
     return new
 
 
