@@ -104,3 +104,19 @@ def test_interrupted_extract_is_replaced_on_retry(spark, small_dir, tmp_path):
     done = X.extract_increment(spark, rows, state, str(tmp_path / "bronze"))
     assert _bag(X.read_bronze(spark, done)) == _bag(X.batch_rows(spark, small_dir))
     assert X.read_watermark(state) == done.upper
+
+
+def test_retry_after_more_rows_arrive_keeps_each_row_once(spark, small_dir, tmp_path):
+    from starmill.sources import sales
+    state = X.seeded_state(spark, small_dir, str(tmp_path))
+    rows = sales.landing(spark, small_dir)
+    early = rows.where("Date_ID <= 'DT02300'")
+
+    def stop(_):
+        raise KeyboardInterrupt
+
+    with pytest.raises(KeyboardInterrupt):
+        X.extract_increment(spark, early, state, str(tmp_path / "bronze"), after_write=stop)
+    done = X.extract_increment(spark, rows, state, str(tmp_path / "bronze"))
+    assert done.lower == "DT01900"
+    assert _bag(X.read_bronze(spark, done)) == _bag(X.batch_rows(spark, small_dir))
