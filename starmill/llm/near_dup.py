@@ -44,8 +44,8 @@ CHUNK_SHINGLES = 500_000
 # Chunks whose first document all chunks of a class share.
 SHARED = 16
 
-_MULTIPLY = np.random.default_rng(5).integers(1, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
-_ADD = np.random.default_rng(6).integers(0, 2**63, SIGNATURE, np.uint64)
+_MULTIPLY = np.random.default_rng(5).integers(0, 2**31, SIGNATURE, np.uint32) * np.uint32(2) + np.uint32(1)
+_ADD = np.random.default_rng(6).integers(0, 2**32, SIGNATURE, np.uint32)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,12 +66,14 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def signature(found: np.ndarray) -> bytes:
-    least = np.full(SIGNATURE, 2**64 - 1, np.uint64)
-    for at in range(0, len(found), 2000):
-        mixed = np.multiply.outer(_MULTIPLY, found[at:at + 2000])
+    """The least value of the set under each of 64 orders."""
+    values = (found >> np.uint64(32)).astype(np.uint32)
+    least = np.full(SIGNATURE, 2**32 - 1, np.uint32)
+    for at in range(0, len(values), 2000):
+        mixed = np.multiply.outer(_MULTIPLY, values[at:at + 2000])
         mixed += _ADD[:, None]
         np.minimum(least, mixed.min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype("<u4").tobytes()
+    return least.astype("<u4").tobytes()
 
 
 def signatures(docs: DataFrame) -> DataFrame:
