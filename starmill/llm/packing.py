@@ -56,40 +56,47 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id:
     return out if with_ids else out.drop("ids")
 
 
-def fullest(room: int, available: list[tuple[int, int]]) -> list[int]:
+def fullest(room: int, available: list[tuple[int, int]], long_first: bool) -> list[int]:
     """The lengths, at most as often as available, with the greatest sum up to
-    ``room``. ``available`` has (length, count) with the longest first."""
+    ``room``. ``available`` has (length, count) with the longest first. Of
+    equally full combinations, ``long_first`` takes the longest lengths one by one;
+    without it, lengths are added from the longest on until the room can be
+    filled, which spares the short ones."""
     mask, sums, steps = (1 << room + 1) - 1, 1, []
-    for length, count in available:
+    for length, count in reversed(available) if long_first else available:
         if length > room:
             continue
-        steps.append((length, sums))
-        for _ in range(min(count, room // length)):
-            more = sums | sums << length & mask
-            if more == sums:
-                break
-            sums = more
-        if sums >> room:
+        most = min(count, room // length)
+        steps.append((length, most, sums))
+        part = 1
+        while most:  # 1, 2, 4, ... and the rest make up any number of pieces
+            part = min(part, most)
+            sums |= sums << part * length & mask
+            most -= part
+            part *= 2
+        if not long_first and sums >> room:
             break
     best, chosen = sums.bit_length() - 1, []
-    for length, before in reversed(steps):
-        while not before >> best & 1:
-            chosen.append(length)
-            best -= length
+    for length, most, before in reversed(steps):
+        tries = range(min(most, best // length), -1, -1) if long_first else range(most + 1)
+        n = next(n for n in tries if best >= n * length and before >> best - n * length & 1)
+        chosen += [length] * n
+        best -= n * length
     return chosen
 
 
-def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
-    """Places for ``counts[length]`` pieces of each length, as rows of
-    (length, first number, uses per bin, first bin, offset in the bin). Every
-    bin starts with the longest piece left."""
+def plan_bins(counts: dict[int, int], capacity: int,
+              long_first: bool) -> tuple[int, list[tuple[int, int, int, int, int]]]:
+    """The number of bins, and places for ``counts[length]`` pieces of each
+    length, as rows of (length, first number, uses per bin, first bin, offset in
+    the bin). Every bin starts with the longest piece left."""
     left = dict(sorted(counts.items(), reverse=True))
     taken = dict.fromkeys(left, 0)
     bins, plan = 0, []
     while left:
         longest = next(iter(left))
         left[longest] -= 1
-        chosen = [longest, *fullest(capacity - longest, [x for x in left.items() if x[1]])]
+        chosen = [longest, *fullest(capacity - longest, [x for x in left.items() if x[1]], long_first)]
         left[longest] += 1
         uses = {x: chosen.count(x) for x in sorted(set(chosen), reverse=True)}
         times = min(left[x] // n for x, n in uses.items())
@@ -102,7 +109,7 @@ def plan_bins(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int
             if not left[length]:
                 del left[length]
         bins += times
-    return plan
+    return bins, plan
 
 
 def numbered(pieces: DataFrame, histogram: DataFrame, together: int = NUMBERED_TOGETHER) -> DataFrame:
@@ -127,7 +134,10 @@ def pack(pieces: DataFrame, capacity: int = 2048, together: int = NUMBERED_TOGET
     gaps from 0. ``pieces`` has the columns of :func:`token_pieces`, is read
     twice, and has lengths from 1 to ``capacity``."""
     histogram = pieces.groupBy("length").count().checkpoint()  # at most ``capacity`` rows
-    plan = sorted(plan_bins({r["length"]: r["count"] for r in histogram.collect()}, capacity))
+    counts = {r["length"]: r["count"] for r in histogram.collect()}
+    # Neither preference is always better, and planning is cheap.
+    _, plan = min(plan_bins(counts, capacity, long_first) for long_first in (False, True))
+    plan.sort()
     sent = pieces.sparkSession.sparkContext.broadcast(np.array(plan, np.int64).reshape(-1, 5).T)
     columns = pieces.columns
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
