@@ -34,7 +34,7 @@ def to_text(c: Column | str) -> Column:
 
 # A decimal number after trimming spaces: optional sign, digits with an
 # optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def whole_number_text(c: Column | str) -> Column:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions import model_category
-from starmill.operators.keys import SINGLE_TASK_LIMIT, assign_keys
+from starmill.operators.keys import assign_keys, max_key
 from starmill.schema import DimensionSpec
+from starmill.session import ensure_checkpoint_dir
 
 
 def batch_members(batch: DataFrame, spec: DimensionSpec, order_col: str = "Date_ID") -> DataFrame:
@@ -36,7 +37,8 @@ def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionS
     ID order, where ``M`` is the greatest current key (0 when there is none).
     """
     bk, sk, attr = spec.business_key, spec.surrogate_key, spec.attribute
-    members = batch_members(batch, spec)
+    ensure_checkpoint_dir(batch.sparkSession)
+    members = batch_members(batch, spec).checkpoint()  # read for the update and for the new keys
     if current is None:
         current = batch.sparkSession.createDataFrame([], spec.schema)
     current = current.select(*spec.columns)
@@ -49,11 +51,7 @@ def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionS
             bk, F.when(F.col("_hit"), F.col("_m_attr")).otherwise(F.col(attr)).alias(attr), sk)
     known = current.select(F.col(bk).alias("_k_id")).where(F.col("_k_id").isNotNull())
     new = members.join(known, F.col(bk) == F.col("_k_id"), "left_anti")
-    # One job reads both the first free key and the (capped) number of new members.
-    stats = current.agg(F.coalesce(F.max(sk), F.lit(0)).alias("_m")).crossJoin(
-        new.limit(SINGLE_TASK_LIMIT + 1).agg(F.count(F.lit(1)).alias("_n"))).first()
-    keyed = assign_keys(new, bk, sk, int(stats["_m"]) + 1, num_partitions=num_partitions,
-                        known_count=int(stats["_n"]))
+    keyed = assign_keys(new, bk, sk, max_key(current, sk) + 1, num_partitions=num_partitions)
     return updated.unionByName(keyed.select(*spec.columns))
 
 

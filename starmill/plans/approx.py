@@ -61,14 +61,23 @@ def stratified_sample(rows: DataFrame, stratum: str, fraction: float, seed: int)
     """A sample of ``round(fraction * n)`` rows (at least one) from every
     stratum of ``n`` rows, every row of a stratum equally likely.
 
-    Each row draws a uniform number from ``seed``; a stratum keeps its rows
+    Each row draws a uniform number, a hash of ``seed``, its values and which
+    copy of them it is, so the same rows and seed give the same sample however
+    the table is split into files; a stratum keeps its rows
     with the smallest draws. Only rows below a generous per-stratum bound are
     ranked (several standard deviations above the expected need); a stratum
     that falls short of its quota is ranked over all its rows instead, so
     the sample size is always exact. Ranking is range-partitioned, so a
     stratum holding a third of the table is spread over many tasks.
     """
-    base = rows.withColumn("_u", F.rand(seed))
+    block = 100_000  # copies are counted out in blocks, so no array grows with the data
+    copies = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    base = (copies.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / block))))
+            .withColumn("_copy", F.explode(F.sequence(
+                F.col("_block") * block, F.least("_copies", (F.col("_block") + 1) * block) - 1))))
+    values = [x for c in rows.columns for x in (F.col(c), F.col(c).isNull())]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *values, "_copy"), F.lit(2**53)) / F.lit(2.0**53)
+    base = base.select(*rows.columns, draw.alias("_u"))
     sizes = base.groupBy(F.col(stratum).alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
     k = F.greatest(F.lit(1), F.round(F.col("_n") * F.lit(fraction))).cast("long")
     bound = F.least(F.lit(1.0), (k + F.lit(6.0) * F.sqrt(k) + F.lit(10.0)) / F.col("_n"))

@@ -33,34 +33,22 @@ def batch_folder_name(lower: str | None) -> str:
     return "_start" if lower is None else quote(lower, safe="")
 
 
-# Bookmark values already read, by (table folder, committed version). A
-# version never changes once committed, so a listing validates the entry.
-_BOOKMARKS: dict[tuple[str, int], str | None] = {}
-
-
 def read_watermark(state: TableStore) -> str | None:
     """The stored bookmark: greatest non-NULL ``last_load``, or None."""
-    versions = state.versions(BOOKMARK_TABLE)
-    if not versions:
-        return None
-    key = (state.table_dir(BOOKMARK_TABLE), versions[-1])
-    if key not in _BOOKMARKS:
-        _BOOKMARKS[key] = W.bookmark_value(state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA))
-    return _BOOKMARKS[key]
+    stored = state.read(BOOKMARK_TABLE, S.WATERMARK_SCHEMA)
+    return None if stored is None else W.bookmark_value(stored)
 
 
 def advance_watermark(state: TableStore, value: str | None, old: str | None = None,
                      old_known: bool = False) -> str | None:
     """Store ``value`` as the bookmark unless that would move it backwards.
-    The new state is one row written as a new version: readers see the old
+    The new state is always one row, written as a new version: readers see the old
     row or the new one, never both or neither. Pass ``old`` with
     ``old_known=True`` when the caller has just read the current value."""
     if not old_known:
         old = read_watermark(state)
     new = W.next_state_value(old, value)
-    if new != old:
-        path = state.write(BOOKMARK_TABLE, W.state_frame(state.spark, new).coalesce(1))
-        _BOOKMARKS[(state.table_dir(BOOKMARK_TABLE), int(path.rsplit("/v", 1)[1]))] = new
+    state.write(BOOKMARK_TABLE, W.state_frame(state.spark, new).coalesce(1))
     return new
 
 

@@ -26,16 +26,17 @@ from starmill.plans.star import (
     resolved_fact,
 )
 from starmill.session import run_dir
-from starmill.sources import sales
+from starmill.sources import paths, sales
 
 
 def seeded_star(spark: SparkSession, folder: str, name: str, dims=S.DIMENSIONS,
                 with_fact: bool = True) -> Star:
-    """A new star whose gold layer starts as ``folder``'s tables."""
+    """A new star whose gold layer starts as ``folder``'s tables; a missing one
+    is created by the first load."""
     star = Star(spark, run_dir(spark, name))
-    star.gold.adopt(X.BOOKMARK_TABLE, sales.table_path(folder, X.BOOKMARK_TABLE))
-    for spec in dims:
-        star.gold.adopt(spec.name, sales.table_path(folder, spec.name))
+    for name in (X.BOOKMARK_TABLE, *(spec.name for spec in dims)):
+        if paths.exists(spark, sales.table_path(folder, name)):
+            star.gold.adopt(name, sales.table_path(folder, name))
     if with_fact:
         star.fact.create(sales.fact(spark, folder))
     return star

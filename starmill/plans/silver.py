@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from starmill import schema as S
 from starmill.functions import model_category, ratio, to_text
+from starmill.session import run_dir
 from starmill.sources import sales
+from starmill.sources.tables import TableStore
 
 
 def build_silver(bronze: DataFrame) -> DataFrame:
@@ -19,9 +21,11 @@ def build_silver(bronze: DataFrame) -> DataFrame:
     })
 
 
-def write_silver(silver: DataFrame, path: str) -> None:
-    """Replace the silver dataset at ``path``."""
-    silver.write.mode("overwrite").parquet(path)
+def replace_silver(store: TableStore, bronze: DataFrame) -> DataFrame:
+    """Build silver from ``bronze`` and store it as the new version of the
+    silver table; readers see the previous silver until it is complete."""
+    store.write("silver", build_silver(bronze))
+    return store.read("silver", S.SILVER_SCHEMA)
 
 
 def legacy_layout(silver: DataFrame) -> DataFrame:
@@ -33,8 +37,8 @@ def legacy_layout(silver: DataFrame) -> DataFrame:
 
 
 def build_silver_sales_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver over every landed row of ``folder``."""
-    return build_silver(sales.landing(spark, folder))
+    """Write silver over every landed row of ``folder``; the stored rows."""
+    return replace_silver(TableStore(spark, run_dir(spark, "silver")), sales.landing(spark, folder))
 
 
 def silver_legacy_layout_from(spark: SparkSession, folder: str) -> DataFrame:

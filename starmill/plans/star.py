@@ -7,7 +7,6 @@ table partitioned by date-key bucket).
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -18,32 +17,24 @@ from starmill import schema as S
 from starmill.functions import ratio
 from starmill.operators.dimension import scd1_dimension
 from starmill.operators.lookup import attribute_by_key, star_lookup
-from starmill.operators.merge import PartitionedTable
+from starmill.operators.merge import BUCKET_WIDTH, PartitionedTable
 from starmill.plans import extract as X
-from starmill.plans.silver import build_silver, write_silver
+from starmill.plans.silver import replace_silver
 from starmill.sources.tables import TableStore
 
-# Fact rows are stored in buckets of consecutive date keys, sized when the
-# fact table is created (see PartitionedTable); pass a width to fix it.
-DATE_BUCKET_WIDTH = None
-
 
 class Star:
     """Locations of one star schema and its staging areas."""
 
     def __init__(self, spark: SparkSession, root: str, catalog_schema: str | None = None,
-                 date_bucket_width: int | None = DATE_BUCKET_WIDTH):
+                 date_bucket_width: int = BUCKET_WIDTH):
         self.spark = spark
         self.root = root.rstrip("/")
         self.gold = TableStore(spark, f"{self.root}/gold", catalog_schema)
         self.fact = PartitionedTable(spark, f"{self.root}/gold/factsales", S.FACT_SCHEMA,
                                      "date_bucket", "dim_date_key", date_bucket_width)
         self.bronze_root = f"{self.root}/bronze"
-        self.silver_path = f"{self.root}/silver"
-
-    def staging(self, name: str) -> str:
-        """A new folder for one step's intermediate files."""
-        return f"{self.root}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self.refined = TableStore(spark, f"{self.root}/refined", catalog_schema)
 
     def dimension(self, spec: S.DimensionSpec) -> DataFrame | None:
         return self.gold.read(spec.name, spec.schema)
@@ -99,7 +90,7 @@ def load_fact(star: Star, batch: DataFrame, duplicates: str = "sum") -> DataFram
         strict = True
     else:
         raise ValueError("duplicates must be 'sum' or 'error'")
-    star.fact.merge(rows, S.FACT_KEYS, star.staging("fact"), strict=strict)
+    star.fact.merge(rows, S.FACT_KEYS, strict=strict)
     return star.fact.read()
 
 
@@ -123,16 +114,14 @@ def incremental_star_load(spark: SparkSession, landing: DataFrame, star: Star,
     rebuild silver from that batch, load the four dimensions, merge the fact
     and only then advance the bookmark. An empty batch changes nothing.
 
-    Every table is written as a new committed version (the fact by whole
-    buckets), so a failure leaves each table either old or new; rerunning the
+    Every table changes in one step, so a failure leaves each table either old or new; rerunning the
     load after a failure takes the same batch and is idempotent.
     """
     ext = X.extract_increment(spark, landing, star.gold, star.bronze_root,
                               upper=upper, advance=False, upper_is_present=upper_is_present)
     if ext.path is None:
-        return star.fact.read_or_empty()
-    write_silver(build_silver(X.read_bronze(spark, ext)), star.silver_path)
-    silver = spark.read.schema(S.SILVER_SCHEMA).parquet(star.silver_path)
+        return star.fact.read()
+    silver = replace_silver(star.refined, X.read_bronze(spark, ext))
     fact = load_batch(star, silver)
     X.advance_watermark(star.gold, ext.upper, ext.lower, old_known=True)
     return fact
@@ -140,7 +129,7 @@ def incremental_star_load(spark: SparkSession, landing: DataFrame, star: Star,
 
 def resolved_fact(star: Star) -> DataFrame:
     """Fact rows with keys resolved back to business IDs and attributes."""
-    return denormalize(star.fact.read_or_empty(),
+    return denormalize(star.fact.read(),
                        {spec.name: star.dimension(spec) for spec in S.DIMENSIONS})
 
 

@@ -3,6 +3,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -48,6 +50,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file in one step: readers see all of it or no file.
+    Fails if ``path`` exists."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    (source, fs), (target, _) = _fs(spark, draft), _fs(spark, path)
+    if fs.exists(target) or not fs.rename(source, target):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     p, fs = _fs(spark, path)
     jvm = spark.sparkContext._jvm

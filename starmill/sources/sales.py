@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmill import schema as S
+from starmill.sources import paths
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stream_location(spark: SparkSession, folder: str, name: str) -> tuple[str, str | None]:
+    """Where a stream finds a table's files: the folder to watch and, for a
+    table kept as a single file, the name to watch for."""
+    file = f"{name}.parquet"
+    if file in paths.child_files(spark, folder):
+        return folder, file
+    return table_path(folder, name), None
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -29,6 +39,9 @@ def watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dimension(spark: SparkSession, folder: str, spec: S.DimensionSpec) -> DataFrame:
+    """A dimension's rows; none if it has not been created yet."""
+    if not paths.exists(spark, table_path(folder, spec.name)):
+        return spark.createDataFrame([], spec.schema)
     return load(spark, folder, spec.name).select(*spec.columns)
 
 

@@ -9,6 +9,7 @@ processing-time trigger with the same code.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from starmill.plans import extract as X
 from starmill.plans.landing import conform_lines
 from starmill.plans.loads import seeded_star
 from starmill.plans.silver import build_silver
-from starmill.plans.star import Star, load_batch
+from starmill.plans.star import Star, load_dimensions, load_fact
 from starmill.session import run_dir
 from starmill.sources import paths, sales
 from starmill.streaming.sinks import EpochTable, batch_partition
@@ -97,20 +98,26 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
                      file_glob: str | None = None, max_files: int | None = None) -> None:
     """Land incoming files as they arrive, each file exactly once.
 
-    Each micro-batch holds whole files. Files already recorded as processed
-    by an earlier batch are skipped; good rows go to the landing table and bad
-    lines to the quarantine, both under the batch's own folder, and only then
-    are the batch's file names recorded. A replayed batch overwrites its own
-    folders, so a restart never lands a file twice.
+    A file arrives whole, in one micro-batch. Files already recorded as landed
+    by an earlier batch are skipped; if one comes again with lines that it did
+    not have, the job stops with an error rather than lose them. Good rows go to
+    the landing table and bad lines to the quarantine, both under the batch's
+    own folder, and only then are the batch's lines recorded. A replayed batch
+    overwrites its own folders, so a restart never lands a file twice.
     """
     def per_batch(df: DataFrame, batch_id: int) -> None:
         s = df.sparkSession
         earlier = [d for d in paths.child_dirs(s, processed_root)
                    if d.startswith("batch_id=") and int(d.split("=", 1)[1]) < batch_id]
         if earlier:
-            done = (s.read.schema("file_name string, batch_id long").parquet(processed_root)
-                    .where(F.col("batch_id") < batch_id).select(F.col("file_name").alias("_done")))
-            df = df.join(done, F.col("file_name") == F.col("_done"), "left_anti")
+            done = (s.read.schema("file_name string, line_no int, batch_id long").parquet(processed_root)
+                    .where(F.col("batch_id") < batch_id).select("file_name", "line_no"))
+            files = done.select("file_name").distinct()
+            again = df.join(files, "file_name", "left_semi").where("line_no IS NOT NULL")
+            grown = again.join(done, ["file_name", "line_no"], "left_anti").select("file_name").first()
+            if grown is not None:
+                raise ValueError(f"file {grown[0]} was landed before and has new lines")
+            df = df.join(files, "file_name", "left_anti")
         conformed = conform_lines(df)
         staged = f"{batch_partition(f'{quarantine_root}/_staged', batch_id)}/{uuid.uuid4().hex}"
         conformed.write.mode("errorifexists").parquet(staged)
@@ -121,7 +128,7 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
             df.select("file_name", "line_no", "line"), ["file_name", "line_no"], "left")
         bad.select("file_name", "line_no", F.col("error").alias("reason"), "line").write.mode(
             "overwrite").parquet(batch_partition(f"{quarantine_root}/lines", batch_id))
-        df.select("file_name").distinct().write.mode("overwrite").parquet(
+        df.select("file_name", "line_no").write.mode("overwrite").parquet(
             batch_partition(processed_root, batch_id))
 
     lines = file_stream(spark, LINES_SCHEMA, lines_dir, file_glob, max_files)
@@ -130,21 +137,32 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
 
 def star_load_stream(spark: SparkSession, landing_dir: str, star: Star, checkpoint: str,
                      file_glob: str | None = None, max_files: int | None = None) -> None:
-    """For each micro-batch of the landing stream: keep rows above the
-    bookmark, build silver, load the dimensions and merge the fact, then move
-    the bookmark to the batch's greatest Date_ID. Replaying a batch after a
-    failure reloads the same rows, which the type-1 loads and the fact merge
-    absorb without change."""
+    """Keep the star current over the landing stream.
+
+    The bookmark at the stream's first start is its lower bound for good, kept
+    beside the checkpoint, so rows that arrive out of order are loaded too. Each
+    micro-batch adds its silver rows to those received, then updates the
+    dimensions from them and rebuilds the fact rows of the dates it touched,
+    since a merge replaces measures. Any split of the rows into micro-batches
+    gives the same star, and replaying a batch after a failure changes nothing.
+    """
+    bound, received = f"{checkpoint}-lower-bound", f"{checkpoint}-received"
+    if not paths.exists(spark, bound):
+        paths.publish_text(spark, bound, json.dumps(star.bookmark()))
+    lower = json.loads(paths.read_text(spark, bound))
+    schema = T.StructType([*S.SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        lower = star.bookmark()
-        rows = filter_range(df, "Date_ID", lower, None)
-        staged = f"{star.root}/_stream/batch_id={batch_id}/{uuid.uuid4().hex}"
-        build_silver(rows).write.mode("errorifexists").parquet(staged)
-        silver = df.sparkSession.read.schema(S.SILVER_SCHEMA).parquet(staged)
-        top = silver.agg(F.max("Date_ID")).first()[0]
+        own = batch_partition(received, batch_id)
+        build_silver(filter_range(df, "Date_ID", lower, None)).write.mode("overwrite").parquet(own)
+        new = df.sparkSession.read.schema(S.SILVER_SCHEMA).parquet(own)
+        top = new.agg(F.max("Date_ID")).first()[0]
         if top is None:
             return
-        load_batch(star, silver)
+        silver = (df.sparkSession.read.schema(schema).parquet(received)
+                  .where(F.col("batch_id") <= batch_id).select(*S.SILVER_SCHEMA.names))
+        load_dimensions(star, silver)
+        load_fact(star, silver.join(new.select("Date_ID").distinct(), "Date_ID", "left_semi"))
         X.advance_watermark(star.gold, top)
 
     _run(landing_stream(spark, landing_dir, file_glob, max_files).writeStream
@@ -160,15 +178,15 @@ def stream_landing_to_bronze_from(spark: SparkSession, folder: str) -> DataFrame
     root = run_dir(spark, "stream-bronze")
     lower = _bookmark(spark, folder)
     for _ in range(2):
-        stream_to_bronze(spark, folder, lower, f"{root}/bronze", f"{root}/_checkpoint",
-                         file_glob="sales_landing.parquet")
+        where, name = sales.stream_location(spark, folder, "sales_landing")
+        stream_to_bronze(spark, where, lower, f"{root}/bronze", f"{root}/_checkpoint", file_glob=name)
     return spark.read.schema(S.LANDING_SCHEMA).parquet(f"{root}/bronze")
 
 
 def _aggregate_from(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
     root = run_dir(spark, name)
     for _ in range(2):
-        rows = landing_stream(spark, folder, "sales_landing.parquet")
+        rows = landing_stream(spark, *sales.stream_location(spark, folder, "sales_landing"))
         table = maintain_aggregate(spark, build(rows), f"{root}/out", f"{root}/_checkpoint")
     return table.read()
 
@@ -188,16 +206,17 @@ def stream_file_lines_to_landing_from(spark: SparkSession, folder: str) -> DataF
     return the landed rows."""
     root = run_dir(spark, "stream-files")
     for _ in range(2):
-        land_file_stream(spark, folder, f"{root}/landing", f"{root}/quarantine",
-                         f"{root}/processed", f"{root}/_checkpoint", file_glob="sales_file_lines.parquet")
+        where, name = sales.stream_location(spark, folder, "sales_file_lines")
+        land_file_stream(spark, where, f"{root}/landing", f"{root}/quarantine",
+                         f"{root}/processed", f"{root}/_checkpoint", file_glob=name)
     return spark.read.parquet(f"{root}/landing").select(*S.LANDING_COLUMNS)
 
 
 def stream_star_load_from(spark: SparkSession, folder: str) -> DataFrame:
     """Run the star load per micro-batch of ``folder``'s landing stream; the final fact."""
     star = seeded_star(spark, folder, "stream-star")
-    star_load_stream(spark, folder, star, f"{star.root}/_checkpoint",
-                     file_glob="sales_landing.parquet")
+    where, name = sales.stream_location(spark, folder, "sales_landing")
+    star_load_stream(spark, where, star, f"{star.root}/_checkpoint", file_glob=name)
     return star.fact.read()
 
 

@@ -141,3 +141,10 @@ def test_land_csv_maps_by_header_and_keeps_values(spark, tmp_path):
     assert rows[1][0] == long_id[:200]
     bad = spark.read.parquet(str(tmp_path / "q" / "rows")).collect()
     assert [r.reason for r in bad] == ["Units_Sold"]
+
+
+@pytest.mark.parametrize("length", [1500, 2001, 100_000])
+def test_long_quoted_fields(spark, length):
+    text = 'x' * length + '\\",' + 'y' * length  # made up: an escaped quote and a comma inside
+    rows = spark.createDataFrame([(f'a,"{text}",b',)], "line string").select(C.split_fields("line"))
+    assert rows.first()[0] == ["a", text.replace('\\"', '"'), "b"]

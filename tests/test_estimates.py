@@ -125,3 +125,10 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(edges, "Branch_ID string, Dealer_ID string")
     got = {r[0]: tuple(r) for r in network.dealer_branch_components(df).collect()}
     assert got == _py_components(edges)
+
+
+def test_sample_does_not_depend_on_partitions(spark, small_dir):
+    from starmill.sources import sales
+    rows = sales.landing(spark, small_dir)
+    one, many = (approx.stratified_sample(rows.repartition(n), "Branch_ID", 0.1, 7).collect() for n in (1, 9))
+    assert sorted(map(str, one)) == sorted(map(str, many))

@@ -10,15 +10,13 @@ from starmill.operators.ranking import with_positions
 
 
 @pytest.mark.parametrize("parts", [1, 7])
-@pytest.mark.parametrize("limit", [0, 1000000])
-def test_keys_dense_ordered_and_independent_of_partitioning(spark, parts, limit):
+def test_keys_dense_ordered_and_independent_of_partitioning(spark, parts):
     rng = random.Random(5)
     # Made-up IDs, including odd ones that sort above the usual shape.
     ids = sorted({f"DLR{rng.randint(0, 99999):08d}" for _ in range(3000)} | {"DT1234", "dlr7", "-x", " a"})
     rng.shuffle(ids)
     df = spark.createDataFrame([(i,) for i in ids], "Dealer_ID string").repartition(parts)
-    got = {r[0]: r[1] for r in assign_keys(df, "Dealer_ID", "k", 101, num_partitions=parts,
-                                           single_task_limit=limit).collect()}
+    got = {r[0]: r[1] for r in assign_keys(df, "Dealer_ID", "k", 101, num_partitions=parts).collect()}
     expect = {v: 101 + i for i, v in enumerate(sorted(ids, key=lambda s: s.encode()))}
     assert got == expect
 

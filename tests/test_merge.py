@@ -48,13 +48,13 @@ def test_fact_merge_rewrites_only_touched_buckets(spark, tmp_path):
     table.create(spark.createDataFrame(rows, S.FACT_SCHEMA))
 
     def files(bucket):
-        d = tmp_path / "fact" / "data" / f"date_bucket={bucket}"
-        return sorted(os.listdir(d))
+        d = table.bucket_folders()[f"date_bucket={bucket}"]
+        return d, sorted(os.listdir(d))
 
     untouched = files(2)
     src = spark.createDataFrame([(7, 7, 1.0, 1, 1, 1, 15), (9, 0, None, 2, 1, 1, 16),
                                  (6, 2, 3.0, 1, 1, 1, None)], S.FACT_SCHEMA)
-    table.merge(src, S.FACT_KEYS, str(tmp_path / "stage"))
+    table.merge(src, S.FACT_KEYS)
     assert files(2) == untouched
     assert _bag(table.read()) == Counter({
         (100, 1, 100.0, 1, 1, 1, 1): 1, (100, 1, 100.0, 1, 1, 1, 2): 1, (7, 7, 1.0, 1, 1, 1, 15): 1,
@@ -80,3 +80,34 @@ def test_versions_swap_the_catalog_table(spark, tmp_path):
     store.write("t", spark.createDataFrame([(1, 1, "b"), (2, 2, "c")], SCHEMA))
     assert _bag(spark.table("gold_test.t")) == Counter({(1, 1, "b"): 1, (2, 2, "c"): 1})
     assert store.current_path("t").endswith("v000002")
+
+
+def test_stopped_fact_loads_change_nothing_and_can_be_rerun(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path / "fact"), S.FACT_SCHEMA, "date_bucket", "dim_date_key", 10)
+    loads = [[(1, 1, 1.0, 1, 1, 1, 5)], [(2, 1, 2.0, 1, 1, 1, 5), (3, 1, 3.0, 1, 1, 1, 50)]]
+    before, after = [Counter(), Counter(loads[0])], [Counter(loads[0]), Counter(loads[1])]
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for rows, old, new in zip(loads, before, after):
+        source = spark.createDataFrame(rows, S.FACT_SCHEMA)
+        for step in ("_write", "_publish"):
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+                patch.setattr(table, step, stop)
+                table.merge(source, S.FACT_KEYS)
+            assert _bag(table.read()) == old
+        table.merge(source, S.FACT_KEYS)
+        assert _bag(table.read()) == new
+
+
+def test_first_loads_need_no_gold_tables(spark, odd_dir, tmp_path):
+    from starmill.plans import extract, loads
+    from starmill.sources import sales
+    sales.landing(spark, odd_dir).write.parquet(str(tmp_path / "sales_landing.parquet"))
+    spark.createDataFrame([("DT1",), ("DT9999",), (None,)], S.WATERMARK_SCHEMA).write.parquet(
+        str(tmp_path / "load_watermark.parquet"))
+    folder = str(tmp_path)
+    assert {r["next_key"] for r in loads.next_surrogate_key_from(spark, folder).collect()} == {1}
+    assert [tuple(r) for r in extract.advance_watermark_from(spark, folder).collect()] == [("DT9999",)]
+    assert loads.load_dim_branch_from(spark, folder).count() == 0  # nothing past the bookmark
