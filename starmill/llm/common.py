@@ -79,6 +79,13 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """A staged list of files (``path``), dealt out to as many tasks as it has
+    rows. The number is given because adaptive execution would otherwise judge
+    the work by the size of the list and put all files into one task."""
+    return files.repartitionByRange(max(1, files.count()), "path")
+
+
 def is_held_out(doc_id: str = "doc_id"):
     """True for the quarter of documents that classifiers never learn from."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, stage
+from starmill.llm.common import map_rows, one_task_each, stage
 from starmill.llm.files import create, open_file
 from starmill.llm.tokens import WordEncoder
 from starmill.session import run_dir
@@ -162,5 +162,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
                     ids = data.document(i)
                     yield doc_id, first + int(data.starts[i]), len(ids), zlib.crc32(ids.astype("<u4").tobytes())
         return step
-    spread = files.repartition(F.col("path"))
-    return map_rows(spread, make, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return map_rows(one_task_each(files), make, "doc_id long, start long, n_tokens long, ids_crc32 long")

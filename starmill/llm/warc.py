@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, small_side, stage
+from starmill.llm.common import map_rows, one_task_each, small_side, stage
 from starmill.llm.files import create, open_file
 from starmill.session import ensure_checkpoint_dir, run_dir
 
@@ -144,7 +144,7 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     out.write("".join(index).encode())
                 yield target, beside, len(index)
         return step
-    return stage(map_rows(archives.repartition("path"), make, ARCHIVES), "warc-archives")
+    return stage(map_rows(one_task_each(archives), make, ARCHIVES), "warc-archives")
 
 
 def read_record(file, offset: int, length: int) -> tuple[dict[str, str], dict[str, str], bytes]:
@@ -177,7 +177,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         yield (_number(fields["warc-record-id"]), len(payload) if whole else int(http["content-length"]),
                                digest, fields["warc-type"], refers_to)
         return step
-    return map_rows(archives.repartition("path"), make, RECORDS)
+    return map_rows(one_task_each(archives), make, RECORDS)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None, archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
