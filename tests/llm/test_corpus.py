@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starmill.llm import near_dup, packing, queries, quality, sharding, token_files, topk, toxicity, url_filter, warc
-from starmill.llm.common import is_held_out
+from starmill.llm.common import is_held_out, one_task_each
 from starmill.llm.contamination import is_contaminated, item_finder, n_hit
 from starmill.llm.tokens import WordEncoder, read_definition
 
@@ -174,6 +174,12 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), ["org/"], []).count() == 0
 
 
+def test_listed_files_are_not_joined_into_one_task(spark):
+    files = spark.createDataFrame([(f"f{i}",) for i in range(8)], "path string")
+    assert one_task_each(files).select(F.spark_partition_id()).distinct().count() == 8
+    assert one_task_each(files.limit(0)).count() == 0
+
+
 def test_archives_round_trip(spark):
     html = {1: "<p>é</p>", 2: "<p>é</p>", 3: None, 4: "", 5: "x\r\n\r\nWARC/1.1\r\n" * 50, 6: "<p>é</p>"}
     rows = [(i, f"http://a/{i} ü\r\n" if i % 2 else None, t) for i, t in html.items()]
