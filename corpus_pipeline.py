@@ -33,7 +33,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each near-duplicate class, that with the smallest id.
     Documents without an id stay."""
-    classes = near_dup.near_duplicates(docs)
+    classes = near_dup.near_duplicates(docs, percent=80)
     dropped = classes.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").checkpoint()
     return docs.join(small_side(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
 

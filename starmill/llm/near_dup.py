@@ -18,6 +18,7 @@ no link is missed there and no task has to hold it.
 from __future__ import annotations
 
 from itertools import groupby
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +37,8 @@ TREES = 6
 NODE_DOCS = 200
 # Share of a node's documents that a branch must leave behind to be split again.
 SPLIT = 0.3
-# Share of equal signature values that makes a pair a candidate. With 64 values
-# a pair of similarity 0.85 falls below it about once in a million.
-CANDIDATE = 0.6
+# Share of the pairs just at the threshold that may fail to become candidates.
+MISSED = 1e-6
 # Shingles compared in one task.
 CHUNK_SHINGLES = 500_000
 # Chunks whose first document all chunks of a class share.
@@ -98,13 +98,25 @@ def _branches(node, signature):
             for at in (first, second)]
 
 
-def _pairs_by_signature(members: list[dict]) -> list[tuple[int, int]]:
-    """(document, first document of its group), from the similar pairs of one node."""
+def candidate_values(percent: int) -> int:
+    """How many equal signature values make a pair a candidate. Each value is
+    equal with the pair's similarity as its probability."""
+    p, below = percent / 100, 0.0
+    for n in range(SIGNATURE):
+        below += comb(SIGNATURE, n) * p**n * (1 - p)**(SIGNATURE - n)
+        if below > MISSED:
+            return n
+    return SIGNATURE
+
+
+def _pairs_by_signature(members: list[dict], least: int) -> list[tuple[int, int]]:
+    """(document, first document of its group), from the pairs of one node with
+    at least so many equal signature values."""
     ids = [m["rep"] for m in members]
     values = np.frombuffer(b"".join(m["signature"] for m in members), "<u4").reshape(len(ids), -1)
     group = np.arange(len(ids))
     for i in range(len(ids) - 1):
-        near = np.flatnonzero((values[i + 1:] == values[i]).mean(axis=1) >= CANDIDATE) + i + 1
+        near = np.flatnonzero((values[i + 1:] == values[i]).sum(axis=1) >= least) + i + 1
         if len(near):
             joined = np.append(group[near], group[i])
             group[np.isin(group, joined)] = joined.min()
@@ -112,7 +124,7 @@ def _pairs_by_signature(members: list[dict]) -> list[tuple[int, int]]:
     return [(ids[i], ids[g]) for i, g in enumerate(group) if size[g] > 1]
 
 
-def candidate_edges(sets: DataFrame, trees: int = TREES, node_docs: int = NODE_DOCS) -> DataFrame:
+def candidate_edges(sets: DataFrame, percent: int, trees: int = TREES, node_docs: int = NODE_DOCS) -> DataFrame:
     """Edges (``rep``, ``root``) that connect the documents of ``sets``
     (``rep, signature``) which the trees bring together."""
     roots = [b for t in range(trees) for b in _branches(F.lit(t), F.col("signature"))]
@@ -140,8 +152,10 @@ def candidate_edges(sets: DataFrame, trees: int = TREES, node_docs: int = NODE_D
     gathered = (members.select(F.xxhash64("reps").alias("node"), F.explode("reps").alias("rep"))
                 .join(sets, "rep").groupBy("node").agg(F.collect_list(F.struct("rep", "signature")).alias("members")))
 
+    least = candidate_values(percent)
+
     def make():
-        return lambda batch: (pair for m in batch["members"] for pair in _pairs_by_signature(m))
+        return lambda batch: (pair for m in batch["members"] for pair in _pairs_by_signature(m, least))
     return map_rows(gathered.select("members"), make, "rep long, root long").unionByName(union(whole))
 
 
@@ -203,7 +217,7 @@ def _components(edges: DataFrame) -> DataFrame:
     return bipartite_components(both, "rep", "root")[0].toDF("rep", "component")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = TREES, node_docs: int = NODE_DOCS,
+def near_duplicates(docs: DataFrame, percent: int, trees: int = TREES, node_docs: int = NODE_DOCS,
                     chunk_shingles: int = CHUNK_SHINGLES) -> DataFrame:
     """Classes of documents connected by links of at least ``percent`` percent.
 
@@ -222,7 +236,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, trees: int = TREES, node
     classes = stage(equal, "equal-sets")
     known = classes.where("rep IS NOT NULL")
 
-    near = _components(candidate_edges(known.select("rep", "signature"), trees, node_docs))
+    near = _components(candidate_edges(known.select("rep", "signature"), percent, trees, node_docs))
     near = (near.join(known.groupBy("rep").agg(F.sum("n").alias("n")), "rep")
             .withColumnRenamed("component", "class").checkpoint())
     sizes = near.groupBy("class").agg(F.ceil(F.sum("n") / chunk_shingles).alias("chunks"))

@@ -66,7 +66,7 @@ def url_verdicts_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates_from(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
-    return near_dup.near_duplicates(table(spark, folder, "documents"))
+    return near_dup.near_duplicates(table(spark, folder, "documents"), percent=85)
 
 
 def packed_sequences_from(spark: SparkSession, folder: str) -> DataFrame:

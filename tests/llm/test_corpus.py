@@ -79,13 +79,24 @@ def test_near_duplicates_equal_brute_force(spark):
     df = spark.createDataFrame(rows + [(None, "", 1.0), (None, None, None)], DOCS)
     # The second run splits nodes and classes as only large ones are otherwise.
     for small in ({}, {"node_docs": 4, "chunk_shingles": 400}):
-        got = near_dup.near_duplicates(df, **small).collect()
+        got = near_dup.near_duplicates(df, 85, **small).collect()
         assert len(got) == len(rows) + 2
         for r in got:
             if r["doc_id"] is not None:
                 assert (r["n_shingles"], r["component_id"]) == (len(sets[r["doc_id"]]), root[r["doc_id"]])
                 assert r["kept"] == (r["component_id"] == r["doc_id"])
-    assert near_dup.near_duplicates(df.limit(0)).count() == 0
+    assert near_dup.near_duplicates(df.limit(0), 85).count() == 0
+
+
+def test_corpus_has_no_pairs_of_four_fifths_similarity(spark):
+    base = words(1, 120)
+    copy = base[:30] + ["new"] + base[31:80] + ["new"] + base[81:]  # 106 of 126 shingles are common: 0.84
+    other = base[:30] + ["new"] + base[31:60] + ["new"] + base[61:90] + ["new"] + base[91:]  # 101 of 131: 0.77
+    docs = spark.createDataFrame([(1, " ".join(base), 0.0), (2, " ".join(copy), 0.0)], DOCS)
+    assert [r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    docs = spark.createDataFrame([(1, " ".join(base), 0.0), (2, " ".join(other), 0.0)], DOCS)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").count() == 2
+    assert [near_dup.candidate_values(p) for p in (80, 85, 100)] == [34, 39, 64]
 
 
 def test_packing_places_every_piece_once(spark, definition):
