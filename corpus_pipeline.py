@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import near_dup, packing, quality, toxicity
-from starmill.llm.common import keep_where, small_side, stage
+from starmill.llm.common import keep_where, small_side, stage, unused_name
 from starmill.llm.contamination import is_contaminated, item_finder
 from starmill.llm.queries import learning_labels, table, tokenizer_file
 from starmill.llm.tokens import read_definition
@@ -31,11 +31,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate class, that with the smallest id.
-    Documents without an id stay."""
-    classes = near_dup.near_duplicates(docs, percent=80)
-    dropped = classes.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").checkpoint()
-    return docs.join(small_side(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """One row of each near-duplicate class, that with the smallest id; rows
+    without an id come last. Rows are numbered in this order, since ids may be
+    missing or repeat with other texts."""
+    number = unused_name(docs, "_number")
+    ordered = docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+    rows = stage(ordered.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_dup.near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), percent=80)
+    dropped = classes.where("NOT kept").select(F.col("doc_id").alias(number)).checkpoint()
+    return rows.join(small_side(dropped), number, "left_anti").drop(number)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -56,12 +56,17 @@ def text_function(make: Callable[[], Callable[[str | None], dict]], ddl: str) ->
     return F.arrow_udf(run, schema).asNondeterministic()
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name += "_"
+    return name
+
+
 def keep_where(df: DataFrame, value: Column, test: Callable[[Column], Column]) -> DataFrame:
     """Rows of ``df`` for which ``test`` of the struct ``value`` is true, with
     the columns of ``df`` whatever their names."""
-    name = "_value"
-    while name.lower() in {c.lower() for c in df.columns}:
-        name += "_"
+    name = unused_name(df, "_value")
     return df.withColumn(name, value).where(test(F.col(name))).drop(name)
 
 

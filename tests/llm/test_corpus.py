@@ -99,6 +99,14 @@ def test_corpus_has_no_pairs_of_four_fifths_similarity(spark):
     assert [near_dup.candidate_values(p) for p in (80, 85, 100)] == [34, 39, 64]
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    a, b, c, d = (" ".join(words(s, 50)) for s in range(70, 74))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a), (4, ""), (4, None)]
+    docs = spark.createDataFrame([(i, t, 0.0) for i, t in rows], DOCS)
+    got = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(got, key=str) == sorted([(1, a), (2, b), (3, c), (None, d), (4, ""), (4, None)], key=str)
+
+
 def test_packing_places_every_piece_once(spark, definition):
     rows = [(i, " ".join(words(i, i % 50)), 0.1) for i in range(300)]
     rows += [(900, None, None), (901, "", None), (902, "a " * 500, None), (3, "again", None), (None, "no id", None)]
