@@ -49,7 +49,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place of every document piece in training sequences of 2048 tokens."""
+    """Training sequences of 2048 tokens: the token ids of every document piece,
+    with its sequence and offset."""
     return packing.pack_documents(docs, read_definition(tokenizer_file()))
 
 

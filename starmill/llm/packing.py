@@ -22,6 +22,8 @@ from starmill.llm.tokens import WordEncoder
 
 # Pieces numbered in one task; a more frequent length is split.
 NUMBERED_TOGETHER = 20_000
+# The same in tokens, for pieces that carry their ids.
+TOKENS_TOGETHER = 2_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 
@@ -116,7 +118,10 @@ def numbered(pieces: DataFrame, histogram: DataFrame, together: int = NUMBERED_T
     """Add ``number``, from 0 without gaps among pieces of one length. A length
     with many pieces is dealt into groups that are numbered on their own and
     then moved up by the sizes of the groups before."""
-    groups = histogram.select("length", F.ceil(F.col("count") / together).alias("groups"))
+    size = F.col("count") / together
+    if "ids" in pieces.columns:
+        size = F.greatest(size, F.col("count") * F.col("length") / TOKENS_TOGETHER)
+    groups = histogram.select("length", F.ceil(size).alias("groups"))
     keys = [F.col(c) for c in ("doc_id", "piece", "ids_crc32")]
     dealt = (pieces.join(F.broadcast(groups), "length")
              .withColumn("group", F.pmod(F.xxhash64(*keys), F.col("groups"))).drop("groups"))
@@ -159,6 +164,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, together: int = NUMBERED_TOGET
     return map_rows(rows, make, f"{ddl}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Where each document's pieces go when all are packed (without the ids)."""
-    return pack(stage(token_pieces(docs, definition, capacity, end_id, with_ids=False), "pieces"), capacity)
+def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0,
+                   with_ids: bool = True) -> DataFrame:
+    """The pieces of all documents with their places in the training sequences.
+    Without ``with_ids`` the token ids are dropped and only the places remain."""
+    return pack(stage(token_pieces(docs, definition, capacity, end_id, with_ids), "pieces"), capacity)

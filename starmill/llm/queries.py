@@ -71,7 +71,8 @@ def near_duplicates_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences_from(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of 2048 tokens."""
-    return packing.pack_documents(table(spark, folder, "documents"), read_definition(tokenizer_file()))
+    docs = table(spark, folder, "documents")
+    return packing.pack_documents(docs, read_definition(tokenizer_file()), with_ids=False)
 
 
 def shards_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -255,5 +255,6 @@ def test_pipeline_keeps_columns_and_reduces(spark, data_root):
         out = apply(spark, docs, folder).checkpoint()
         assert out.columns == docs.columns and 0 < out.count() <= docs.count()
         docs = out
-    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert packed.select("doc_id").distinct().count() == docs.count()
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).toPandas()
+    assert packed["doc_id"].nunique() == docs.count()
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in packed.itertuples())
