@@ -40,16 +40,17 @@ class Searcher:
         self.shift: dict[tuple, int] = {}
         self.buckets: dict[tuple, dict[tuple, dict[tuple, set[str]]]] = defaultdict(lambda: defaultdict(dict))
 
-    def add(self, pattern: tuple, item: str) -> None:
+    def add(self, pattern: tuple, item: str | None) -> None:
         block, far = self.block, self.length - self.block
         for i in range(far + 1):
             pair = pattern[i:i + block]
             self.shift[pair] = min(self.shift.get(pair, far + 1), far - i)
         same_ends = self.buckets[pattern[-block:]][pattern[:block]]
-        same_ends.setdefault(pattern, set()).add(item)
+        same_ends.setdefault(pattern, set()).update(() if item is None else (item,))
 
     def find(self, words: list[bytes]):
-        """(start, items) of every occurrence."""
+        """(start, items) of every occurrence; no items if only ones without an
+        id have the pattern."""
         length, block, far = self.length, self.block, self.length - self.block + 1
         shift, at, end = self.shift.get, self.length, len(words)
         while at <= end:
@@ -60,12 +61,12 @@ class Searcher:
                 continue
             start = at - length
             patterns = self.buckets[pair].get(tuple(words[start:start + block])) if pair in self.buckets else None
-            if patterns and (items := patterns.get(tuple(words[start:at]))):
+            if patterns and (items := patterns.get(tuple(words[start:at]))) is not None:
                 yield start, items
             at += 1
 
 
-def searchers(items: list[tuple[str, str]], window: int) -> list[Searcher]:
+def searchers(items: list[tuple[str | None, str]], window: int) -> list[Searcher]:
     """Tables for (item id, text) pairs, one for each length of pattern. An
     item with fewer words than ``window`` is a single pattern."""
     by_length: dict[int, Searcher] = {}
@@ -99,10 +100,11 @@ def item_finder(benchmark: DataFrame, window: int = 13,
 
     Its fields are the text's number of words, the spans of words inside any
     occurrence (end excluded, joined where they meet), and the ids of the items
-    found. NULL and empty texts have no words; items without words or without
-    an id are left out; items that repeat an id count as one.
+    found. NULL and empty texts have no words; items without words are left
+    out; items that repeat an id count as one. An item without an id counts in
+    the spans but can't be named among the items.
     """
-    items = (benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull())
+    items = (benchmark.where(F.col("text").isNotNull())
              .select(F.col("item_id").cast("string"), "text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1

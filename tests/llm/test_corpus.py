@@ -165,11 +165,11 @@ def test_contamination_equals_brute_force(spark):
             for item, text in items:
                 w = split(text)
                 n = min(13, len(w))
-                windows = {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if w and item is not None else set()
+                windows = {tuple(w[i:i + n]) for i in range(len(w) - n + 1)} if w else set()
                 for i in range(len(doc) - n + 1):
                     if tuple(doc[i:i + n]) in windows:
                         hit |= set(range(i, i + n))
-                        found.add(str(item))
+                        found |= set() if item is None else {str(item)}
             assert (r["f"]["n_words"], r["n"], r["f"]["items"]) == (len(doc), len(hit), sorted(found))
             assert r["bad"] == (len(hit) > 0 and 20 * len(hit) >= len(doc))
 
