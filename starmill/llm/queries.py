@@ -11,7 +11,7 @@ from starmill.llm import near_dup, packing, quality, sharding, token_files, topk
 from starmill.llm.common import is_held_out
 from starmill.llm.contamination import is_contaminated, item_finder, n_hit
 from starmill.llm.tokens import read_definition
-from starmill.session import ensure_checkpoint_dir
+from starmill.session import ensure_checkpoint_dir, run_dir
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
@@ -76,8 +76,9 @@ def packed_sequences_from(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shards_from(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document."""
-    return sharding.shard_documents(table(spark, folder, "documents"))
+    """Shard of every document, read back from shards of the whole corpus."""
+    docs = table(spark, folder, "documents")
+    return sharding.sharded_documents(sharding.write_shards(docs, run_dir(spark, "shards")))
 
 
 def contamination_from(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmill.llm.common import small_side
 from starmill.session import ensure_checkpoint_dir
 
 LIMIT_BYTES = 64 * 1024 * 1024
@@ -60,9 +61,24 @@ def shard_documents(docs: DataFrame, limit_bytes: int = LIMIT_BYTES) -> DataFram
     return out
 
 
-def write_shards(docs: DataFrame, path: str, limit_bytes: int = LIMIT_BYTES) -> None:
-    """Write ``docs`` as Parquet with one folder per shard. Each shard is written
-    by one task, which the limit keeps small; rows without an id are included."""
-    shards = shard_documents(docs, limit_bytes).select(F.col("doc_id").alias("_id"), "shard").distinct()
-    (docs.join(shards, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-     .repartition("shard").write.partitionBy("shard").parquet(path))
+def write_shards(docs: DataFrame, path: str, limit_bytes: int = LIMIT_BYTES) -> DataFrame:
+    """Write ``docs`` as Parquet with one folder per shard, rows without an id
+    included. Returns them as read back, with their ``shard``."""
+    shards = shard_documents(docs, limit_bytes).select("shard").distinct().checkpoint()
+    # The bits that even the least split shard has lead to the few that may fit.
+    known = shards.agg(F.min(F.length("shard"))).first()[0] or 1
+    bits = F.concat(F.lit("s"), F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0"))
+    fits = (F.substring("_bits", 1, known) == F.substring("shard", 1, known)) & F.col("_bits").startswith(F.col("shard"))
+    placed = docs.withColumn("_bits", bits).join(small_side(shards), fits).drop("_bits")
+    # Unlike a plain repartition, this deals a large shard out to several tasks.
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
+
+
+def sharded_documents(shards: DataFrame) -> DataFrame:
+    """The columns of :func:`shard_documents`, from what the shards hold."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    rows = shards.select("doc_id", size.alias("bytes"), "shard").checkpoint()
+    sizes = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")).checkpoint()
+    return (rows.join(small_side(sizes), "shard")
+            .select("doc_id", "bytes", "shard", (F.length("shard") - 1).alias("depth"), "shard_bytes"))

@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from base64 import b32encode
+from glob import glob
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from starmill.llm import near_dup, packing, queries, quality, sharding, token_fi
 from starmill.llm.common import is_held_out, one_task_each
 from starmill.llm.contamination import is_contaminated, item_finder, n_hit
 from starmill.llm.tokens import WordEncoder, read_definition
+from starmill.session import shared_dir
 
 DOCS = "doc_id long, text string, score double"
 
@@ -147,8 +149,19 @@ def test_shards_fit_and_are_only_split_when_needed(spark, tmp_path):
         if shard != "s":
             assert size[size.index.str.startswith(shard[:-1])].sum() > 1500
     assert set(sharding.shard_documents(df).toPandas()["shard"]) == {"s"}
-    sharding.write_shards(df, f"{tmp_path}/shards", 1500)
+    written = sharding.write_shards(df, f"{tmp_path}/shards", 1500)
     assert spark.read.parquet(f"{tmp_path}/shards").count() == len(rows)
+    assert sorted(written.select(df.columns).collect(), key=str) == sorted(df.collect(), key=str)
+    back = sharding.sharded_documents(written).toPandas()
+    assert sorted(map(str, back.values.tolist())) == sorted(map(str, got.values.tolist()))
+    assert sharding.write_shards(df.limit(0), f"{tmp_path}/none").count() == 0
+
+
+def test_shards_of_a_corpus_are_written(spark, odd_dir):
+    before = set(glob(f"{shared_dir(spark)}/starmill-runs/shards-*"))
+    listed = queries.shards_from(spark, odd_dir)
+    folder, = set(glob(f"{shared_dir(spark)}/starmill-runs/shards-*")) - before
+    assert spark.read.parquet(folder).count() == listed.count() == queries.table(spark, odd_dir, "documents").count()
 
 
 def test_contamination_equals_brute_force(spark):
