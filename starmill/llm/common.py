@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,15 +16,45 @@ from starmill.session import run_dir
 # Rows of a few numbers each up to which a join side is broadcast (about
 # 30 MB); longer sides are shuffled.
 BROADCAST_ROWS = 1_000_000
-# Rows that a Python task hands back at once.
-OUTPUT_ROWS = 5000
+# Rows that a Python task takes apart, and hands back, at once. A row may hold a
+# long text or its token ids, so few are in memory as Python objects.
+ROWS_AT_ONCE = 500
+
+
+class Remembered(dict):
+    """Results of ``compute``, kept for keys in use.
+
+    When ``most`` results are held they become the older half, and the half
+    before is forgotten; a key that is asked for again moves up. So frequent
+    keys stay and memory is bounded by twice ``most`` short results. Results of
+    keys longer than 64 are not kept.
+    """
+
+    def __init__(self, compute: Callable, most: int):
+        self.compute, self.most, self.older = compute, most, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
+        if len(key) <= 64:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+def _parts(rows):
+    """An Arrow batch or array in slices of few rows."""
+    return (rows.slice(at, ROWS_AT_ONCE) for at in range(0, len(rows), ROWS_AT_ONCE))
 
 
 def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], Iterable[tuple]]], ddl: str) -> DataFrame:
     """Turn Arrow batches of ``df`` into rows of schema ``ddl``.
 
-    ``make`` runs once per task and returns a function from a batch, as a
-    dict of Python lists, to the tuples of its output.
+    ``make`` runs once per task and returns a function from a part of a batch,
+    as a dict of Python lists, to the tuples of its output.
     """
     schema = T.StructType.fromDDL(ddl)
 
@@ -32,10 +62,11 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[dict], Iterable[tuple]]
         out = to_arrow_schema(schema)
         step = make()
         for batch in batches:
-            made = iter(step(batch.to_pydict()))
-            while rows := list(islice(made, OUTPUT_ROWS)):
+            made = chain.from_iterable(step(part.to_pydict()) for part in _parts(batch))
+            while rows := list(islice(made, ROWS_AT_ONCE)):
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, f.type) for c, f in zip(zip(*rows), out)], schema=out)
+        pa.default_memory_pool().release_unused()  # the worker lives on
 
     return df.mapInArrow(run, schema)
 
@@ -51,7 +82,8 @@ def text_function(make: Callable[[], Callable[[str | None], dict]], ddl: str) ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind, step = to_arrow_type(schema), make()
         for texts in batches:
-            yield pa.array([step(t) for t in texts.to_pylist()], kind)
+            yield pa.array([step(t) for part in _parts(texts) for t in part.to_pylist()], kind)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, schema).asNondeterministic()
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,24 +145,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, together: int = NUMBERED_TOGET
     _, plan = min(plan_bins(counts, capacity, long_first) for long_first in (False, True))
     plan.sort()
     sent = pieces.sparkSession.sparkContext.broadcast(np.array(plan, np.int64).reshape(-1, 5).T)
-    columns = pieces.columns
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
-    def make():
+    def place(lengths: pa.Array, numbers: pa.Array) -> pa.Array:
         length, first, uses, first_bin, offset = sent.value
-        place = (length << 48) + first
-
-        def step(batch):
-            size, number = (np.array(batch[c], np.int64) for c in ("length", "number"))
-            at = np.searchsorted(place, (size << 48) + number, "right") - 1
-            turn = number - first[at]
-            bins = first_bin[at] + turn // uses[at]
-            offsets = offset[at] + turn % uses[at] * size
-            return zip(*(batch[c] for c in columns), bins.tolist(), offsets.tolist())
-        return step
-
-    rows = numbered(pieces, histogram, together).select(*columns, "number")
-    return map_rows(rows, make, f"{ddl}, sequence_id long, offset long")
+        size, number = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (lengths, numbers))
+        at = np.searchsorted((length << 48) + first, (size << 48) + number, "right") - 1
+        turn = number - first[at]
+        return pa.StructArray.from_arrays(
+            [pa.array(first_bin[at] + turn // uses[at]), pa.array(offset[at] + turn % uses[at] * size)],
+            ["sequence_id", "offset"])
+
+    # Only the two numbers go through Python, not the pieces' token ids.
+    found = F.arrow_udf(place, "sequence_id long, offset long")("length", "number")
+    return (numbered(pieces, histogram, together).withColumn("place", found)
+            .select(*pieces.columns, "place.sequence_id", "place.offset"))
 
 
 def pack_documents(docs: DataFrame, definition: str, capacity: int = 2048, end_id: int = 0,

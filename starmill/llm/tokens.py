@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import re
+from array import array
+from sys import byteorder
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-# Words kept per Python worker before its memory starts afresh.
-CACHED_WORDS = 2_000_000
+from starmill.llm.common import Remembered
+
+# Remembered per task: parts of texts between white space, and words in them.
+# Full, both take about 200 MB.
+PARTS, WORDS = 170_000, 340_000
 
 # The tokenizer's own split pattern, written for text of ASCII and accented
 # Latin letters only.
@@ -19,50 +24,46 @@ _PLAIN = re.compile(r"[\x21-\x7EÀ-ÖØ-öø-įı-ňŊ-ž]+")
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
 
-class WordEncoder(dict):
+class WordEncoder:
     """Encodes texts with a word-level BPE tokenizer that ignores white space.
 
     Such a tokenizer treats the parts between white space independently, so
-    the ids of a text are those of its parts in order, and each distinct part
-    is encoded once. The dict maps a part to its ids as little-endian unsigned
-    32-bit integers. Parts outside plain Latin text go through the whole
-    tokenizer. ``definition`` is the JSON text of the tokenizer file.
+    the ids of a text are those of its parts in order, and a part that occurs
+    often is encoded once. Ids are little-endian unsigned 32-bit integers.
+    Parts outside plain Latin text go through the whole tokenizer.
+    ``definition`` is the JSON text of the tokenizer file.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.model = self.tokenizer.model
         self.bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pieces: dict[str, bytes] = {}
+        self.parts = Remembered(self.part, PARTS)
+        self.words = Remembered(self.word, WORDS)
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes()
 
-    def piece(self, piece: str) -> bytes:
-        word = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
-        ids = np.array([t.id for t in self.model.tokenize(word)], "<u4").tobytes()
-        self.pieces[piece] = ids
-        return ids
+    def word(self, word: str) -> bytes:
+        if not word.isascii():
+            word = self.bytes.pre_tokenize_str(word)[0][0]
+        ids = array("I", [t.id for t in self.model.tokenize(word)])
+        if byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
-    def __missing__(self, part: str) -> bytes:
+    def part(self, part: str) -> bytes:
         if _PLAIN.fullmatch(part) and "<|" not in part:
-            known = self.pieces
-            ids = b"".join([known.get(p) or self.piece(p) for p in _PIECES.findall(part.lower())])
-        else:
-            ids = self.whole(part)
-        self[part] = ids
-        return ids
+            return b"".join(map(self.words.__getitem__, _PIECES.findall(part.lower())))
+        return self.whole(part)
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if len(self) > CACHED_WORDS:
-            self.clear()
-            self.pieces.clear()
         if _SEPARATORS.search(text):
             return self.whole(text)
-        return b"".join([self[part] for part in text.split()])
+        return b"".join(map(self.parts.__getitem__, text.split()))
 
 
 def read_definition(path: str) -> str:

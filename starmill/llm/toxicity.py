@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, text_function
+from starmill.llm.common import Remembered, map_rows, text_function
 from starmill.llm.labelled import training_sample
 
 # Labelled documents learned from, at most.
@@ -30,8 +30,8 @@ THRESHOLD = 0.3
 _BEGINNINGS = (4, 5, 6)
 _ENDS = b".!?\n\r"
 _CLEAN = bytes(10 if b in _ENDS else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
-# Words whose weights a Python worker remembers before it starts afresh.
-_REMEMBERED = 1_000_000
+# Words whose weights are remembered in a task.
+_REMEMBERED = 200_000
 
 
 def sentences(text: str | None) -> list[list[bytes]]:
@@ -57,16 +57,11 @@ class ToxicityModel:
         and the sentences with a probability of 0.3 or more, by their number
         from 0, as ``sentences``."""
         def make():
-            known: dict[bytes, float] = {}
             weight = self.weights.get
+            known = Remembered(lambda word: max(0.0, sum(weight(t, 0.0) for t in terms(word))), _REMEMBERED)
 
             def score(text):
-                if len(known) > _REMEMBERED:
-                    known.clear()
                 parts = sentences(text)
-                new = {w for words in parts for w in words if w not in known}
-                for word in new:
-                    known[word] = max(0.0, sum(weight(t, 0.0) for t in terms(word)))
                 z = self.bias + np.array([sum(map(known.__getitem__, words)) for words in parts] or [0.0])
                 # Sentences without any toxic word say nothing, however many there are.
                 p = np.where(z > self.bias, 1 / (1 + np.exp(-np.clip(z, -30, 30))), 0.0)
