@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions import model_category
 from starmill.operators.keys import assign_keys, max_key
+from starmill.operators.transforms import drop_duplicate_rows
 from starmill.schema import DimensionSpec
 from starmill.session import ensure_checkpoint_dir
 
@@ -14,9 +15,10 @@ from starmill.session import ensure_checkpoint_dir
 def batch_members(batch: DataFrame, spec: DimensionSpec, order_col: str = "Date_ID") -> DataFrame:
     """One row per distinct non-NULL business ID of the batch, with its
     attribute. A "latest" attribute comes from the ID's row with the greatest
-    ``order_col``, then the greatest attribute value (NULL lowest); the
-    maximum of a struct gives exactly that order and aggregates partially on
-    the map side, so a hot ID costs no more than any other."""
+    ``order_col``, then the greatest attribute value (NULL lowest), which is the
+    order of structs. Spark sorts rows to find a maximum of texts, so repeated
+    rows are dropped first, by hash and within each task, and what is sorted
+    is a member's names by day however many rows it has."""
     bk = spec.business_key
     rows = batch.where(F.col(bk).isNotNull())
     if spec.attribute is None:
@@ -24,17 +26,20 @@ def batch_members(batch: DataFrame, spec: DimensionSpec, order_col: str = "Date_
     if spec.attribute_rule == "derived":
         return rows.select(bk).distinct().withColumn(spec.attribute, model_category(bk))
     latest = F.max(F.struct(F.col(order_col), F.col(spec.attribute))).getField(spec.attribute)
-    return rows.groupBy(bk).agg(latest.alias(spec.attribute))
+    names = drop_duplicate_rows(rows.select(bk, order_col, spec.attribute))
+    return names.groupBy(bk).agg(latest.alias(spec.attribute))
 
 
 def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionSpec,
-                   num_partitions: int | None = None) -> DataFrame:
+                   num_partitions: int | None = None, overwrite: bool = True) -> DataFrame:
     """The whole new dimension after a type-1 load of ``batch``.
 
     Every current row stays with its key, repeated IDs and NULL IDs included;
     a row whose ID is a batch member takes the member's attribute, even a NULL
     one. Members not yet in the dimension get keys ``M+1, M+2, …`` in ascending
     ID order, where ``M`` is the greatest current key (0 when there is none).
+    Without ``overwrite`` known members keep their attributes, for batches older
+    than what the dimension holds.
     """
     bk, sk, attr = spec.business_key, spec.surrogate_key, spec.attribute
     ensure_checkpoint_dir(batch.sparkSession)
@@ -42,7 +47,7 @@ def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionS
     if current is None:
         current = batch.sparkSession.createDataFrame([], spec.schema)
     current = current.select(*spec.columns)
-    if attr is None:
+    if attr is None or not overwrite:
         updated = current
     else:
         m = members.select(F.col(bk).alias("_m_id"), F.col(attr).alias("_m_attr"),

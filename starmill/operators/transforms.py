@@ -1,19 +1,13 @@
-"""Projections, filters, aggregates, sorts and unions used by the loads."""
+"""Filters, duplicates and sorts used by the loads and reports."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *cols: str | Column, **derived: Column) -> DataFrame:
-    """Select ``cols`` (names or expressions), then add or replace ``derived``."""
-    out = df.select(*cols) if cols else df
-    return out.withColumns(derived) if derived else out
-
-
 def filter_range(df: DataFrame, col: str, low: str | None, high: str | None) -> DataFrame:
     """Rows with ``low < col <= high`` in binary text order. A missing bound is
     open; NULL values never pass. Literal bounds reach the scan as pushed filters."""
@@ -26,41 +20,13 @@ def filter_range(df: DataFrame, col: str, low: str | None, high: str | None) ->
     return df.where(cond)
 
 
-def existing_members(looked_up: DataFrame, sk: str) -> DataFrame:
-    """Rows whose lookup found a surrogate key."""
-    return looked_up.where(F.col(sk).isNotNull())
-
-
-def new_members(looked_up: DataFrame, sk: str) -> DataFrame:
-    """Rows whose lookup found nothing, without the key column."""
-    return looked_up.where(F.col(sk).isNull()).drop(sk)
-
-
-def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct projection over all of ``cols`` (NULL equals NULL)."""
-    return df.select(*cols).distinct()
-
-
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
+    """Each distinct row once (NULL equals NULL)."""
     return df.dropDuplicates()
 
 
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], measure: str, alias: str) -> DataFrame:
-    """Sum ``measure`` per ``keys``; NULL measures are skipped, NULL keys group."""
-    return df.groupBy(*keys).agg(F.sum(measure).alias(alias))
-
-
 def sort_by(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool]) -> DataFrame:
     """Global sort with a direction per key: NULLs first ascending, last descending."""
     order = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last()
              for c, a in zip(cols, ascending)]
     return df.orderBy(*order)
-
-
-def union_all(new: DataFrame, existing: DataFrame) -> DataFrame:
-    """Concatenate by column name, keeping duplicates."""
-    return existing.unionByName(new)

@@ -30,19 +30,6 @@ def bookmark_value(state: DataFrame | None) -> str | None:
     return state.agg(F.max("last_load")).first()[0]
 
 
-def advanced(state: DataFrame | None, captured: DataFrame, col: str = "max_date") -> DataFrame:
-    """The next bookmark state as one row: the greater of the stored value and
-    the captured one, the non-NULL one if the other is NULL."""
-    cap = captured.agg(F.max(col).alias("_cap"))
-    if state is None:
-        return cap.select(F.col("_cap").alias("last_load"))
-    old = state.agg(F.max("last_load").alias("_old"))
-    return old.crossJoin(cap).select(
-        F.when(F.col("_old").isNull(), F.col("_cap"))
-         .when(F.col("_cap").isNull(), F.col("_old"))
-         .otherwise(F.greatest("_old", "_cap")).alias("last_load"))
-
-
 def next_state_value(old: str | None, new: str | None) -> str | None:
     if old is None:
         return new

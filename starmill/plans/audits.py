@@ -561,3 +561,55 @@ SELECT s.Branch_ID, s.Dealer_ID, s.Model_ID, s.Date_ID, s.model_category, s.RevP
 FROM s JOIN q ON s.model_category IS NOT DISTINCT FROM q.model_category
 WHERE s.RevPerUnit < q.q1 - 3 * (q.q3 - q.q1) OR s.RevPerUnit > q.q3 + 3 * (q.q3 - q.q1)
 """
+
+
+def bronze_batch_inventory(bronze: DataFrame) -> DataFrame:
+    """Per bronze batch folder: its lower bound (the text after ``after=``), rows,
+    runs that wrote them and Date_ID range. More than one run means that a
+    retry did not replace the failed attempt. Rows are counted per run and date
+    first, so a folder of any size is a few rows when the ends are looked for."""
+    days = bronze.groupBy("batch_folder", "run_id", "Date_ID").agg(F.count(F.lit(1)).alias("n"))
+    after = F.substring_index("batch_folder", "after=", 1)
+    bound = F.when(F.contains("batch_folder", F.lit("after=")),
+                   F.expr("substring(batch_folder, length(_before) + 7)"))
+    return (days.groupBy("batch_folder")
+            .agg(F.sum("n").alias("row_count"), F.count_distinct("run_id").alias("runs"),
+                 F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"))
+            .withColumn("_before", after)
+            .select("batch_folder", bound.alias("lower_bound"), "row_count", "runs", "first_date_id", "last_date_id"))
+
+
+def bronze_batch_inventory_from(spark: SparkSession, folder: str) -> DataFrame:
+    return bronze_batch_inventory(sales.bronze(spark, folder))
+
+
+BRONZE_BATCH_INVENTORY_SQL = """
+SELECT batch_folder, CASE WHEN strpos(batch_folder, 'after=') > 0
+       THEN substr(batch_folder, strpos(batch_folder, 'after=') + 6) END AS lower_bound,
+       count(*) AS row_count, count(DISTINCT run_id) AS runs,
+       min(Date_ID) AS first_date_id, max(Date_ID) AS last_date_id
+FROM bronze_sales GROUP BY batch_folder
+"""
+
+# Date keys per bucket that the profile assumes.
+PROFILE_WIDTH = 100
+
+
+def fact_bucket_profile(fact: DataFrame, width: int = PROFILE_WIDTH) -> DataFrame:
+    """Rows and distinct dates per bucket of ``width`` date keys, to choose a
+    bucket width before a backfill. Rows without a date key have a bucket of their own."""
+    days = fact.groupBy("dim_date_key").agg(F.count(F.lit(1)).alias("n"))
+    bucket = F.floor(F.col("dim_date_key") / F.lit(width)).cast("long")
+    return days.groupBy(bucket.alias("bucket")).agg(F.sum("n").alias("row_count"),
+                                                    F.count("dim_date_key").alias("distinct_dates"))
+
+
+def fact_bucket_profile_from(spark: SparkSession, folder: str) -> DataFrame:
+    return fact_bucket_profile(sales.fact(spark, folder))
+
+
+FACT_BUCKET_PROFILE_SQL = f"""
+SELECT CAST(floor(dim_date_key / {PROFILE_WIDTH}) AS BIGINT) AS bucket, count(*) AS row_count,
+       count(DISTINCT dim_date_key) AS distinct_dates
+FROM factsales GROUP BY 1
+"""

@@ -17,6 +17,7 @@ from starmill.operators.ranking import with_positions
 from starmill.operators.lookup import star_lookup
 from starmill.operators.transforms import filter_range
 from starmill.plans import extract as X
+from starmill.plans.landing import DAILY_FILE, land_named_file
 from starmill.plans.silver import build_silver
 from starmill.plans.star import (
     Star,
@@ -30,14 +31,14 @@ from starmill.sources import paths, sales
 
 
 def seeded_star(spark: SparkSession, folder: str, name: str, dims=S.DIMENSIONS,
-                with_fact: bool = True) -> Star:
+                with_fact: bool = True, catalog_schema: str | None = None) -> Star:
     """A new star whose gold layer starts as ``folder``'s tables; a missing one
     is created by the first load."""
-    star = Star(spark, run_dir(spark, name))
+    star = Star(spark, run_dir(spark, name), catalog_schema)
     for name in (X.BOOKMARK_TABLE, *(spec.name for spec in dims)):
         if paths.exists(spark, sales.table_path(folder, name)):
             star.gold.adopt(name, sales.table_path(folder, name))
-    if with_fact:
+    if with_fact and paths.exists(spark, sales.table_path(folder, "factsales")):
         star.fact.create(sales.fact(spark, folder))
     return star
 
@@ -83,6 +84,26 @@ def incremental_star_load_from(spark: SparkSession, folder: str) -> DataFrame:
     return incremental_star_load(spark, sales.landing(spark, folder), star)
 
 
+def load_file_to_star(lines: DataFrame, name: str, earlier: str, landing_path: str, quarantine_path: str,
+                      star: Star) -> DataFrame:
+    """Take the file called ``name`` all the way: land it, then load everything
+    past the star's bookmark. The landing table is the rows landed ``earlier``
+    (a path that is only read) and those at ``landing_path``, where the file's
+    good rows are added. Running the job again lands the file again but leaves
+    the star as it is, as none of its rows are past the new bookmark."""
+    land_named_file(lines, name, landing_path, quarantine_path)
+    spark = star.spark
+    landed = [spark.read.parquet(p).select(*S.LANDING_COLUMNS) for p in (earlier, landing_path)]
+    return incremental_star_load(spark, landed[0].unionByName(landed[1]), star)
+
+
+def load_file_to_star_from(spark: SparkSession, folder: str, name: str = DAILY_FILE) -> DataFrame:
+    """Land one file of ``folder``, chosen by name, and load the star up to it; the new fact."""
+    star = seeded_star(spark, folder, "file-to-star")
+    return load_file_to_star(sales.named_file_lines(spark, folder), name, sales.table_path(folder, "sales_landing"),
+                             f"{star.root}/landing", f"{star.root}/quarantine", star)
+
+
 def initial_full_load_from(spark: SparkSession, folder: str) -> DataFrame:
     """First load into an empty star: every landed row with a Date_ID."""
     star = Star(spark, run_dir(spark, "initial-load"))

@@ -7,7 +7,7 @@ table partitioned by date-key bucket).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,9 @@ from starmill.sources.tables import TableStore
 
 
 class Star:
-    """Locations of one star schema and its staging areas."""
+    """Locations of one star schema and its staging areas. With a
+    ``catalog_schema`` the gold tables can be queried as
+    ``<catalog_schema>.<table>``, always with their current content."""
 
     def __init__(self, spark: SparkSession, root: str, catalog_schema: str | None = None,
                  date_bucket_width: int = BUCKET_WIDTH):
@@ -32,9 +34,10 @@ class Star:
         self.root = root.rstrip("/")
         self.gold = TableStore(spark, f"{self.root}/gold", catalog_schema)
         self.fact = PartitionedTable(spark, f"{self.root}/gold/factsales", S.FACT_SCHEMA,
-                                     "date_bucket", "dim_date_key", date_bucket_width)
+                                     "date_bucket", "dim_date_key", date_bucket_width,
+                                     catalog_schema and f"{catalog_schema}.factsales")
         self.bronze_root = f"{self.root}/bronze"
-        self.refined = TableStore(spark, f"{self.root}/refined", catalog_schema)
+        self.refined = TableStore(spark, f"{self.root}/refined")
 
     def dimension(self, spec: S.DimensionSpec) -> DataFrame | None:
         return self.gold.read(spec.name, spec.schema)
@@ -43,10 +46,11 @@ class Star:
         return X.read_watermark(self.gold)
 
 
-def load_dimension(star: Star, batch: DataFrame, spec: S.DimensionSpec) -> DataFrame:
+def load_dimension(star: Star, batch: DataFrame, spec: S.DimensionSpec, overwrite: bool = True) -> DataFrame:
     """Type-1 load of one dimension from a silver batch; the new version is
-    written to gold (created on the first run) and returned as stored."""
-    new = scd1_dimension(batch, star.dimension(spec), spec)
+    written to gold (created on the first run) and returned as stored.
+    Without ``overwrite`` only new members are added."""
+    new = scd1_dimension(batch, star.dimension(spec), spec, overwrite=overwrite)
     star.gold.write(spec.name, new)
     return star.dimension(spec)
 
@@ -94,12 +98,16 @@ def load_fact(star: Star, batch: DataFrame, duplicates: str = "sum") -> DataFram
     return star.fact.read()
 
 
-def load_dimensions(star: Star, silver: DataFrame) -> None:
-    """Load the four dimensions from one silver batch. They are independent,
+def for_each_dimension(step: Callable[[S.DimensionSpec], object]) -> list:
+    """The results of ``step`` for the four dimensions. They are independent,
     so their Spark jobs are submitted concurrently and share the cluster."""
     with ThreadPoolExecutor(max_workers=len(S.DIMENSIONS)) as pool:
-        for f in [pool.submit(load_dimension, star, silver, spec) for spec in S.DIMENSIONS]:
-            f.result()
+        return list(pool.map(step, S.DIMENSIONS))
+
+
+def load_dimensions(star: Star, silver: DataFrame, overwrite: bool = True) -> None:
+    """Load the four dimensions from one silver batch."""
+    for_each_dimension(lambda spec: load_dimension(star, silver, spec, overwrite))
 
 
 def load_batch(star: Star, silver: DataFrame) -> DataFrame:

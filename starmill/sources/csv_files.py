@@ -1,15 +1,15 @@
-"""Real CSV files: writing a table of lines out as files, and reading files
-whose headers order the columns differently."""
+"""Real CSV files: writing a table of lines out as files, and reading files back
+as such a table, so that both go through the same parser."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from starmill.operators.csv_lines import split_fields
+from starmill.operators.csv_lines import parse_lines, texts
+from starmill.session import ensure_checkpoint_dir
 
 
 def write_lines_as_files(lines: DataFrame, root: str, line_sep: str = "\r\n") -> str:
@@ -21,43 +21,41 @@ def write_lines_as_files(lines: DataFrame, root: str, line_sep: str = "\r\n") ->
     return root
 
 
-def read_header_mapped_csv(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
-    """Read the CSV files written under ``root`` with columns chosen by header name.
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None,
+               file_name: str | Column | None = None) -> DataFrame:
+    """``file_name, line_no, line`` of the text files at ``path``.
 
-    Spark applies a CSV schema by position, so files are grouped by header
-    layout and each layout is read in one scan with its own schema, then
-    selected by name. Only the distinct header lines (a handful) reach the
-    driver; each layout's files are picked by a semi-join on ``file_name``,
-    which dynamic partition pruning turns into a scan of just those files.
-    Absent columns are NULL; every value is text, exactly as written.
+    Files are named by ``file_name`` or, without it, by the folders
+    ``file_name=<name>`` they lie in. By default a line ends with ``\\n``,
+    ``\\r\\n`` or ``\\r``. Large files are read in several blocks at once: the
+    scan is done once and kept in the checkpoint folder, its lines are counted
+    per block, and a line's number is its place in the block after all lines of
+    the blocks before.
     """
-    texts = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(root)
-    # The header is the first line of the split that starts each file.
-    first = (texts.where(F.col("_metadata.file_block_start") == 0)
-             .select("file_name", "value", F.monotonically_increasing_id().alias("_i"))
-             .groupBy("file_name").agg(F.min_by("value", "_i").alias("header"))
-             .withColumn("header", F.regexp_replace("header", "\r$", ""))
-             .cache())
-    layouts = [r["header"] for r in first.select("header").distinct().collect()]
-    parts = []
-    for header in layouts:
-        names = spark.createDataFrame([(header,)], "h string").select(
-            split_fields("h").alias("a")).first()["a"]
-        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))]
-                              + [T.StructField("file_name", T.StringType())])
-        files = first.where(F.col("header") == F.lit(header)).select("file_name")
-        df = (spark.read.schema(schema).option("header", True).option("escape", "\\")
-              .option("quote", '"').csv(root).join(files, "file_name", "left_semi"))
-        pos = {n: i for i, n in reversed(list(enumerate(names)))}
-        parts.append(df.select(
-            F.col("file_name"),
-            *[(F.col(f"_c{pos[c]}") if c in pos else F.lit(None).cast("string")).alias(c)
-              for c in columns]))
-    if not parts:
-        return spark.createDataFrame([], T.StructType(
-            [T.StructField("file_name", T.StringType())]
-            + [T.StructField(c, T.StringType()) for c in columns]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    ensure_checkpoint_dir(spark)
+    reader = spark.read if line_sep is None else spark.read.option("lineSep", line_sep)
+    if file_name is None:
+        rows, name = reader.schema("value string, file_name string").text(path), F.col("file_name")
+    else:
+        rows, name = reader.text(path), F.lit(file_name)
+    lines = rows.select(name.alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).checkpoint()
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("above", F.coalesce(F.sum("n").over(before), F.lit(0))))
+    return (lines.join(blocks, ["file_name", "block"])
+            .select("file_name", (F.col("above") + F.col("at") - F.col("first") + 1).alias("line_no"), "line"))
+
+
+def read_csv(spark: SparkSession, path: str, columns: Sequence[str], line_sep: str | None = None,
+             file_name: str | None = None) -> DataFrame:
+    """``file_name`` and the named columns of the CSV files at ``path``.
+
+    Line 1 of each file is its header, and columns are found by their name in
+    it, so one scan reads files of any number of layouts. Inside double quotes
+    a backslash makes the next character literal. Values are exact text; an
+    empty field, or a column that a file lacks, is NULL. See
+    :func:`read_lines` for the other arguments.
+    """
+    parsed = parse_lines(read_lines(spark, path, line_sep, file_name))
+    return texts(parsed, columns, keep=["file_name"])

@@ -34,6 +34,17 @@ def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "sales_file_lines")
 
 
+def named_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the files that are fetched by name."""
+    return load(spark, folder, "named_file_lines")
+
+
+def bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all bronze batch folders, each with its ``batch_folder`` and
+    the ``run_id`` of the extract that wrote it."""
+    return load(spark, folder, "bronze_sales")
+
+
 def watermark(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "load_watermark")
 

@@ -14,6 +14,8 @@ buckets it touches (see :mod:`starmill.operators.merge`).
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -58,6 +60,7 @@ class TableStore:
         The data is only read, never changed."""
         v = self.versions(name)
         paths.write_text(self.spark, f"{self.table_dir(name)}/v{(v[-1] if v else 0) + 1:06d}.ref", path)
+        self._register(name, path)
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -87,12 +90,51 @@ class TableStore:
         return path
 
     def _register(self, name: str, path: str) -> None:
+        """Let the table of this name in the catalog's schema, if there is one,
+        show ``path``. Unless its columns changed, that is one step."""
         if not self.catalog_schema:
             return
         full = f"{self.catalog_schema}.{name}"
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.catalog_schema}")
+        schema = self.spark.read.parquet(path).schema
         if self.spark.catalog.tableExists(full):
-            self.spark.sql(f"ALTER TABLE {full} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(full)
-        else:
-            self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+            if self.spark.table(full).schema.simpleString() == schema.simpleString():
+                self.spark.sql(f"ALTER TABLE {full} SET LOCATION {_text(path)}")
+                self.spark.catalog.refreshTable(full)
+                return
+            self.spark.sql(f"DROP TABLE {full}")  # the registration only: its files lie at a location of their own
+        self.spark.sql(f"CREATE TABLE {full} ({_columns(schema)}) USING parquet LOCATION {_text(path)}")
+
+
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+
+
+def publish_folders(spark: SparkSession, name: str, schema: T.StructType, partition: str,
+                    folders: dict[str, str]) -> None:
+    """Let the catalog's ``name`` (``schema.table``) show the files of
+    ``folders``, given by ``<partition>=<value>``.
+
+    The folders become the partitions of a new external table, and then the
+    view ``name`` is pointed at it, so a query sees all old folders or all new
+    ones. The table before stays for queries that are still running; the
+    registrations before that are dropped. No file is touched.
+    """
+    database, table = name.split(".")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database}")
+    earlier = sorted(r["tableName"] for r in spark.sql(f"SHOW TABLES IN {database} LIKE '{table}_at_*'").collect())
+    new = f"{database}.{table}_at_{time.time_ns():020d}"
+    somewhere = next(iter(folders.values()), f"/{table}")
+    spark.sql(f"CREATE TABLE {new} ({_columns(schema)}, `{partition}` bigint) USING parquet "
+              f"PARTITIONED BY (`{partition}`) LOCATION {_text(somewhere)}")
+    if folders:
+        value = lambda bucket: "null" if bucket.endswith("__HIVE_DEFAULT_PARTITION__") else bucket.partition("=")[2]
+        spark.sql(f"ALTER TABLE {new} ADD " + " ".join(
+            f"PARTITION (`{partition}` = {value(b)}) LOCATION {_text(path)}" for b, path in folders.items()))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(f'`{c}`' for c in schema.names)} FROM {new}")
+    for old in earlier[:-1]:
+        spark.sql(f"DROP TABLE IF EXISTS {database}.{old}")

@@ -8,9 +8,13 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from starmill import schema as S
 from starmill.operators import csv_lines as C
 from starmill.plans import landing
+from starmill.sources import sales
+from starmill.sources.csv_files import read_csv, read_lines, write_lines_as_files
 
 
 def py_fields(line):
@@ -139,8 +143,8 @@ def test_land_csv_maps_by_header_and_keeps_values(spark, tmp_path):
     rows = sorted(map(tuple, good.collect()), key=lambda r: r[5])
     assert rows[0] == ("BR01", "DLR01", "Aro-M1", 12, 2, "DT00001", 1, 1, 2021, "North", 'Say "Hi", Autos')
     assert rows[1][0] == long_id[:200]
-    bad = spark.read.parquet(str(tmp_path / "q" / "rows")).collect()
-    assert [r.reason for r in bad] == ["Units_Sold"]
+    bad = spark.read.parquet(str(tmp_path / "q" / "lines")).collect()
+    assert [(r.line_no, r.reason, r.line) for r in bad] == [(3, "Units_Sold", text.split("\r\n")[2])]
 
 
 @pytest.mark.parametrize("length", [1500, 2001, 100_000])
@@ -148,3 +152,60 @@ def test_long_quoted_fields(spark, length):
     text = 'x' * length + '\\",' + 'y' * length  # made up: an escaped quote and a comma inside
     rows = spark.createDataFrame([(f'a,"{text}",b',)], "line string").select(C.split_fields("line"))
     assert rows.first()[0] == ["a", text.replace('\\"', '"'), "b"]
+
+
+# Made-up lines: escapes at every place of a quoted field, in files of three layouts.
+ESCAPED = {
+    "a.csv": ["Branch_ID,DealerName,Revenue", 'x,"a\\bc",1', 'x,"end\\\\",2', '"q\\",\\"",", ",3', "", ' ,"\\\\\\"",4'],
+    "b.csv": ["DealerName,Revenue", '"\\n",5', "Branch_ID,DealerName,Revenue", "DealerName,Revenue"],
+    "c.csv": ["Revenue,Extra,Branch_ID", '7,"\\"', "8"],
+}
+
+
+def test_csv_files_of_all_layouts_in_one_scan(spark, tmp_path):
+    rows = [(f, i, x) for f, lines in ESCAPED.items() for i, x in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    root = write_lines_as_files(lines, str(tmp_path / "in"))
+    columns = ["Branch_ID", "DealerName", "Revenue"]
+    got = read_csv(spark, root, columns, line_sep="\r\n")
+    want = Counter()
+    for f, text in ESCAPED.items():
+        header = text[0].split(",")
+        for x in filter(None, text[1:]):
+            values = dict(zip(header, py_fields(x)))
+            want[(f, *(values.get(c) for c in columns))] += 1
+    assert Counter(map(tuple, got.collect())) == want
+    assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()  # it was scanned once, before
+    assert Counter(map(tuple, read_lines(spark, root).collect())) == Counter(rows)
+
+
+def test_lines_are_numbered_across_blocks(spark, tmp_path):
+    path = tmp_path / "big.txt"
+    path.write_text("".join(f"line {i} {'x' * (i % 50)}\n" for i in range(1, 5001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        got = read_lines(spark, str(path), file_name="big")
+        assert got.count() == 5000
+        assert got.where("line NOT LIKE concat('line ', line_no, ' %')").count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_named_file_is_landed_alone_and_as_often_as_asked(spark, odd_dir, tmp_path):
+    lines = sales.named_file_lines(spark, odd_dir)
+    out, quarantine = str(tmp_path / "landing"), str(tmp_path / "quarantine")
+    name = landing.DAILY_FILE
+    rows = [tuple(r) for r in lines.where(F.col("file_name") == name).select("file_name", "line_no", "line").collect()]
+    parsed = py_conform(rows)
+    want = Counter(r[2:-1] for r in parsed if r[-1] is None)
+    assert any('"' in (r[-1] or "") for r in want)
+    for times in (1, 2):
+        landing.land_named_file(lines, name, out, quarantine)
+        assert Counter(map(tuple, spark.read.parquet(out).collect())) == Counter({k: times * n for k, n in want.items()})
+    bad = spark.read.parquet(f"{quarantine}/lines").select("line_no", "reason").distinct().collect()
+    assert {tuple(r) for r in bad} == {(r[1], r[-1]) for r in parsed if r[-1]}
+    assert landing.land_named_file(lines, name.lower(), out, quarantine).count() == 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    plan = C.parse_lines(lines.where(F.col("file_name") == name), one_file=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(file_name,IncrementalSales.csv)") == 2 and "SortMergeJoin" not in plan
