@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmill.llm import near_dup, packing, quality, sharding, token_files, topk, toxicity, url_filter, warc
+from starmill.llm import (
+    fingerprints,
+    lexical,
+    near_dup,
+    packing,
+    quality,
+    resampling,
+    sharding,
+    token_files,
+    topk,
+    toxicity,
+    url_filter,
+    warc,
+)
 from starmill.llm.common import is_held_out
 from starmill.llm.contamination import is_contaminated, item_finder, n_hit
 from starmill.llm.tokens import read_definition
@@ -101,3 +114,19 @@ def token_files_from(spark: SparkSession, folder: str) -> DataFrame:
     """The documents read back from token files of the whole corpus."""
     docs = table(spark, folder, "documents")
     return token_files.read_token_files(token_files.write_token_files(docs, read_definition(tokenizer_file())))
+
+
+def resampled_documents_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance for the benchmark's distribution, and which are drawn."""
+    return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def fingerprints_from(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of edited copies, with their likeness."""
+    return fingerprints.compare_with_edits(table(spark, folder, "documents"))
+
+
+def best_documents_from(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark")).select(
+        "item_id", "rank", "doc_id", "score")
