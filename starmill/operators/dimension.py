@@ -12,22 +12,24 @@ from starmill.schema import DimensionSpec
 from starmill.session import ensure_checkpoint_dir
 
 
+def latest_rows(batch: DataFrame, spec: DimensionSpec, order_col: str = "Date_ID") -> DataFrame:
+    """Each non-NULL business ID with the attribute, and the ``order_col``, of its
+    row with the greatest ``order_col``, then the greatest attribute (NULL
+    lowest), which is the order of structs. What Spark has to sort is a member's
+    names by day, however many rows it has."""
+    bk, order = spec.business_key, [order_col, spec.attribute]
+    names = drop_duplicate_rows(batch.where(F.col(bk).isNotNull()).select(bk, *order), bk)
+    return names.groupBy(bk).agg(F.max(F.struct(*order)).alias("_latest")).select(bk, "_latest.*")
+
+
 def batch_members(batch: DataFrame, spec: DimensionSpec, order_col: str = "Date_ID") -> DataFrame:
     """One row per distinct non-NULL business ID of the batch, with its
-    attribute. A "latest" attribute comes from the ID's row with the greatest
-    ``order_col``, then the greatest attribute value (NULL lowest), which is the
-    order of structs. Spark sorts rows to find a maximum of texts, so repeated
-    rows are dropped first, by hash and within each task, and what is sorted
-    is a member's names by day however many rows it has."""
+    attribute: the latest one, or what follows from the ID."""
     bk = spec.business_key
-    rows = batch.where(F.col(bk).isNotNull())
-    if spec.attribute is None:
-        return rows.select(bk).distinct()
-    if spec.attribute_rule == "derived":
-        return rows.select(bk).distinct().withColumn(spec.attribute, model_category(bk))
-    latest = F.max(F.struct(F.col(order_col), F.col(spec.attribute))).getField(spec.attribute)
-    names = drop_duplicate_rows(rows.select(bk, order_col, spec.attribute))
-    return names.groupBy(bk).agg(latest.alias(spec.attribute))
+    if spec.attribute_rule == "latest" and spec.attribute is not None:
+        return latest_rows(batch, spec, order_col).drop(order_col)
+    ids = batch.where(F.col(bk).isNotNull()).select(bk).distinct()
+    return ids if spec.attribute is None else ids.withColumn(spec.attribute, model_category(bk))
 
 
 def scd1_dimension(batch: DataFrame, current: DataFrame | None, spec: DimensionSpec,

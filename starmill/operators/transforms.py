@@ -20,9 +20,16 @@ def filter_range(df: DataFrame, col: str, low: str | None, high: str | None) ->
     return df.where(cond)
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once (NULL equals NULL)."""
-    return df.dropDuplicates()
+def drop_duplicate_rows(df: DataFrame, *together: str) -> DataFrame:
+    """Each distinct row once (NULL equals NULL). With ``together``, rows that are
+    equal in these columns end up in one partition, ready to be grouped by them.
+
+    Spark sorts rows to find a maximum of texts, and it would leave out a step
+    that merely drops duplicates before one. Moving the rows in between keeps
+    it, so duplicates go by hash, in each task, and little is left to sort.
+    """
+    rows = df.dropDuplicates()
+    return rows.repartition(*together) if together else rows
 
 
 def sort_by(df: DataFrame, cols: Sequence[str], ascending: Sequence[bool]) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill import schema as S
 from starmill.operators.lookup import attribute_by_key
 from starmill.operators.ranking import with_positions
+from starmill.operators.transforms import drop_duplicate_rows
 from starmill.plans.silver import build_silver
 from starmill.plans.star import denormalize
 from starmill.sources import sales
@@ -122,6 +123,22 @@ FROM r WHERE rn = 1 AND triples >= 2
 """
 
 
+def _span() -> list[Column]:
+    return [F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id")]
+
+
+def _per_day(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sales rows and units of each combination of ``keys`` and Date_ID. Spark sorts
+    rows to find the least or greatest text; this needs no order, and leaves at
+    most a calendar's worth of rows per member to sort."""
+    return rows.groupBy(*keys, "Date_ID").agg(F.count(F.lit(1)).alias("n"), F.sum("Units_Sold").alias("units"))
+
+
+def _name_versions(rows: DataFrame, bk: str, attribute: str) -> DataFrame:
+    return (_per_day(rows.where(F.col(bk).isNotNull()), bk, attribute).groupBy(bk, attribute)
+            .agg(*_span(), F.sum("n").alias("sales_rows")))
+
+
 def distinct_branch_members(rows: DataFrame) -> DataFrame:
     """Distinct (Branch_ID, BranchName) pairs, as the branch dimension load reads them."""
     return rows.select("Branch_ID", "BranchName").distinct()
@@ -136,9 +153,7 @@ DISTINCT_BRANCH_MEMBERS_SQL = "SELECT DISTINCT Branch_ID, BranchName FROM sales_
 
 def branch_name_versions(rows: DataFrame) -> DataFrame:
     """Each name a branch was landed with and the Date_ID span of that name."""
-    return (rows.where(F.col("Branch_ID").isNotNull()).groupBy("Branch_ID", "BranchName")
-            .agg(F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),
-                 F.count(F.lit(1)).alias("sales_rows")))
+    return _name_versions(rows, "Branch_ID", "BranchName")
 
 
 def branch_name_versions_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,9 +169,7 @@ FROM sales_landing WHERE Branch_ID IS NOT NULL GROUP BY Branch_ID, BranchName
 def dealer_name_versions(rows: DataFrame) -> DataFrame:
     """Each name a dealer was landed with and the Date_ID span of that name:
     the history a type-1 dealer dimension overwrites."""
-    return (rows.where(F.col("Dealer_ID").isNotNull()).groupBy("Dealer_ID", "DealerName")
-            .agg(F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),
-                 F.count(F.lit(1)).alias("sales_rows")))
+    return _name_versions(rows, "Dealer_ID", "DealerName")
 
 
 def dealer_name_versions_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,9 +184,8 @@ FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID, DealerName
 
 def dealer_first_last_sale(rows: DataFrame) -> DataFrame:
     """Each dealer's first and last Date_ID, sales rows and number of branches."""
-    return (rows.where(F.col("Dealer_ID").isNotNull()).groupBy("Dealer_ID")
-            .agg(F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id"),
-                 F.count(F.lit(1)).alias("sales_rows"), F.countDistinct("Branch_ID").alias("branches")))
+    return (_per_day(rows.where(F.col("Dealer_ID").isNotNull()), "Dealer_ID", "Branch_ID").groupBy("Dealer_ID")
+            .agg(*_span(), F.sum("n").alias("sales_rows"), F.count_distinct("Branch_ID").alias("branches")))
 
 
 def dealer_first_last_sale_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,10 +201,8 @@ FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID
 
 def branch_dealer_pairs(rows: DataFrame) -> DataFrame:
     """Every branch and dealer pair that traded, with rows, units and Date_ID span."""
-    return (rows.where(F.col("Branch_ID").isNotNull() & F.col("Dealer_ID").isNotNull())
-            .groupBy("Branch_ID", "Dealer_ID")
-            .agg(F.count(F.lit(1)).alias("sales_rows"), F.sum("Units_Sold").cast("long").alias("units"),
-                 F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id")))
+    return (_per_day(rows.where("Branch_ID IS NOT NULL AND Dealer_ID IS NOT NULL"), "Branch_ID", "Dealer_ID")
+            .groupBy("Branch_ID", "Dealer_ID").agg(F.sum("n").alias("sales_rows"), F.sum("units").alias("units"), *_span()))
 
 
 def branch_dealer_pairs_from(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,7 +221,8 @@ INACTIVE_CUTOFF = "DT02035"
 
 def inactive_dealers(dim_dealer: DataFrame, rows: DataFrame, cutoff: str) -> DataFrame:
     """Dimension rows of dealers with no landed sale after ``cutoff``."""
-    last = (rows.where(F.col("Dealer_ID").isNotNull()).groupBy(F.col("Dealer_ID").alias("_d"))
+    days = drop_duplicate_rows(rows.where(F.col("Dealer_ID").isNotNull()).select("Dealer_ID", "Date_ID"), "Dealer_ID")
+    last = (days.groupBy(F.col("Dealer_ID").alias("_d"))
             .agg(F.max("Date_ID").alias("last_date_id")))
     j = dim_dealer.where(F.col("Dealer_ID").isNotNull()).join(
         last, F.col("Dealer_ID") == F.col("_d"), "left")
@@ -234,7 +245,8 @@ WHERE d.Dealer_ID IS NOT NULL AND (l.last_date_id IS NULL OR l.last_date_id <= '
 def new_members_by_date(rows: DataFrame) -> DataFrame:
     """How many dealers and models make their first landed sale on each Date_ID."""
     def firsts(col: str, out: str) -> DataFrame:
-        f = (rows.where(F.col(col).isNotNull()).groupBy(col).agg(F.min("Date_ID").alias("Date_ID"))
+        days = drop_duplicate_rows(rows.where(F.col(col).isNotNull()).select(col, "Date_ID"), col)
+        f = (days.groupBy(col).agg(F.min("Date_ID").alias("Date_ID"))
              .where(F.col("Date_ID").isNotNull()))
         return f.groupBy("Date_ID").agg(F.count(F.lit(1)).alias(out))
     d, m = firsts("Dealer_ID", "new_dealers"), firsts("Model_ID", "new_models")
@@ -510,24 +522,22 @@ WHERE position <= (SELECT min(position) FROM r WHERE cumulative_share >= 0.8)
 
 def quartiles(values: DataFrame, group: str, value: str) -> DataFrame:
     """Exact 25th and 75th percentiles of ``value`` per ``group``, linearly
-    interpolated between closest ranks. Ranks come from the distributed
-    position operator, so a large group is never sorted in one task."""
-    v = values.where(F.col(value).isNotNull()).select(group, value)
-    ranked = with_positions(v, [value], [group], out="_pos")
-    n = v.groupBy(F.col(group).alias("_g")).agg(F.count(F.lit(1)).alias("_n"))
-    wanted = n.select("_g", F.explode(F.array(
-        *[F.struct(F.lit(q).alias("q"), (F.lit(1.0) + F.lit(q) * (F.col("_n") - 1)).alias("h"))
-          for q in (0.25, 0.75)])).alias("w")).select("_g", "w.q", "w.h")
-    wanted = wanted.select("_g", "q", "h", F.floor("h").cast("long").alias("_lo"),
-                           F.ceil("h").cast("long").alias("_hi"))
-    lo = ranked.select(F.col(group).alias("_lg"), F.col("_pos").alias("_lp"), F.col(value).alias("_lv"))
-    hi = ranked.select(F.col(group).alias("_hg"), F.col("_pos").alias("_hp"), F.col(value).alias("_hv"))
-    j = (wanted.join(lo, F.col("_g").eqNullSafe(F.col("_lg")) & (F.col("_lo") == F.col("_lp")))
-         .join(hi, F.col("_g").eqNullSafe(F.col("_hg")) & (F.col("_hi") == F.col("_hp"))))
-    interp = F.col("_lv") + (F.col("h") - F.col("_lo")) * (F.col("_hv") - F.col("_lv"))
-    return j.groupBy(F.col("_g").alias(group)).agg(
-        F.max(F.when(F.col("q") == 0.25, interp)).alias("q1"),
-        F.max(F.when(F.col("q") == 0.75, interp)).alias("q3"))
+    interpolated between closest ranks. Equal values are counted first, and the
+    running counts come from the distributed position operator, so a large
+    group is never sorted in one task."""
+    counts = values.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_times"))
+    ranked = with_positions(counts, [value], [group], out="_pos", running=("_times", "_upto"))
+    sizes = counts.groupBy(F.col(group).alias("_g")).agg(F.sum("_times").alias("_all"))
+    rank = lambda q: F.lit(1.0) + F.lit(q) * (F.col("_all") - 1)
+    wanted = (sizes.select("_g", F.explode(F.array(*[F.struct(F.lit(q).alias("q"), rank(q).alias("h")) for q in (0.25, 0.75)]))
+                           .alias("w")).select("_g", "w.q", "w.h")
+              .withColumn("rank", F.explode(F.array(F.floor("h"), F.ceil("h")))))
+    ends = (ranked.join(wanted, F.col(group).eqNullSafe(F.col("_g")) & (F.col("rank") <= F.col("_upto"))
+                        & (F.col("rank") > F.col("_upto") - F.col("_times")))
+            .groupBy("_g", "q", "h").agg(F.min(value).alias("low"), F.max(value).alias("high")))
+    at = F.col("low") + (F.col("h") - F.floor("h")) * (F.col("high") - F.col("low"))
+    return ends.groupBy(F.col("_g").alias(group)).agg(
+        F.max(F.when(F.col("q") == 0.25, at)).alias("q1"), F.max(F.when(F.col("q") == 0.75, at)).alias("q3"))
 
 
 # Width of the fence around the quartile range, in interquartile ranges.

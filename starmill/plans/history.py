@@ -27,7 +27,7 @@ def named_days(rows: DataFrame, spec: S.DimensionSpec) -> DataFrame:
     """
     name = F.trim(spec.attribute)
     names = drop_duplicate_rows(rows.where(F.col(spec.business_key).isNotNull()).select(
-        F.col(spec.business_key).alias("id"), "Date_ID", name.alias("spelling")))
+        F.col(spec.business_key).alias("id"), "Date_ID", name.alias("spelling")), "id")
     best = F.max(F.when(F.col("spelling").isNotNull(), F.struct(F.upper("spelling").alias("name"), "spelling")))
     days = names.groupBy("id", "Date_ID").agg(best.alias("best"))
     order = Window.partitionBy("id").orderBy("Date_ID")
@@ -127,7 +127,7 @@ def product_names(files: list[DataFrame]) -> DataFrame:
     for more in found[1:]:
         names = names.unionByName(more)
     latest = F.max(F.struct("Date_ID", "Product_Name"))["Product_Name"]
-    return drop_duplicate_rows(names).groupBy("Model_ID").agg(latest.alias("Product_Name"))
+    return drop_duplicate_rows(names, "Model_ID").groupBy("Model_ID").agg(latest.alias("Product_Name"))
 
 
 def add_product_to_models(store: TableStore, models: DataFrame, files: list[DataFrame]) -> DataFrame:

@@ -7,6 +7,8 @@ returns the table it produced, leaving the source folder untouched.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from starmill.operators.dimension import changed_attributes, scd1_dimension
 from starmill.operators.keys import assign_keys, max_key
 from starmill.operators.ranking import with_positions
 from starmill.operators.lookup import star_lookup
-from starmill.operators.transforms import filter_range
+from starmill.operators.transforms import drop_duplicate_rows, filter_range
 from starmill.plans import extract as X
 from starmill.plans.landing import DAILY_FILE, land_named_file
 from starmill.plans.silver import build_silver
@@ -122,27 +124,30 @@ def replay_batch_idempotent_from(spark: SparkSession, folder: str) -> DataFrame:
 BACKFILL_WINDOW = 100
 
 
-def window_bounds(landing: DataFrame, lower: str | None, width: int) -> list[str]:
-    """Upper bounds of consecutive windows of ``width`` distinct Date_IDs above
-    ``lower``: every ``width``-th distinct ID and the last one. The distinct
-    IDs are ranked in a distributed pass; only the bounds reach the driver."""
-    ids = filter_range(landing, "Date_ID", lower, None).select("Date_ID").distinct()
-    ranked = with_positions(ids, ["Date_ID"], out="_pos")
-    last = ranked.agg(F.max("_pos").alias("_n"))
-    picked = ranked.crossJoin(last).where(
-        (F.col("_pos") % F.lit(width) == 0) | (F.col("_pos") == F.col("_n")))
-    return sorted((r[0] for r in picked.select("Date_ID").collect()), key=lambda v: v.encode())
+def stage_windows(landing: DataFrame, lower: str | None, width: int, path: str) -> list[tuple[str, str]]:
+    """Write the rows above ``lower`` to ``path``, one folder for each window of
+    ``width`` consecutive distinct Date_IDs, and return each window's folder and
+    greatest Date_ID in order. The landing table is read twice, however many
+    windows there are; only their bounds reach the driver."""
+    rows = filter_range(landing, "Date_ID", lower, None)
+    dates = with_positions(drop_duplicate_rows(rows.select("Date_ID")), ["Date_ID"], out="_pos")
+    dates = dates.select("Date_ID", F.floor((F.col("_pos") - 1) / F.lit(width)).alias("window")).checkpoint()
+    (rows.join(dates, "Date_ID").select(*S.LANDING_COLUMNS, "window").hint("rebalance", "window")
+     .write.partitionBy("window").parquet(path))
+    bounds = dates.groupBy("window").agg(F.max("Date_ID").alias("upper")).orderBy("window").collect()
+    return [(f"{path}/window={r['window']}", r["upper"]) for r in bounds]
 
 
 def backfill(spark: SparkSession, landing: DataFrame, star: Star, width: int = BACKFILL_WINDOW) -> int:
-    """Catch a star up window by window of ``width`` distinct Date_IDs; the
-    bookmark is written after each window, so a stopped backfill resumes from
-    it. Returns the number of windows loaded."""
-    windows = 0
-    for bound in window_bounds(landing, star.bookmark(), width):
-        incremental_star_load(spark, landing, star, upper=bound, upper_is_present=True)
-        windows += 1
-    return windows
+    """Catch a star up window by window of ``width`` distinct Date_IDs, each read
+    from its own folder. The bookmark is written after each window, so a
+    stopped backfill resumes from it. Returns the number of windows loaded."""
+    staged = f"{star.root}/windows-{uuid.uuid4().hex}"
+    windows = stage_windows(landing, star.bookmark(), width, staged)
+    for folder, upper in windows:
+        rows = spark.read.schema(S.LANDING_SCHEMA).parquet(folder)
+        incremental_star_load(spark, rows, star, upper=upper, upper_is_present=True)
+    return len(windows)
 
 
 def backfill_in_windows_from(spark: SparkSession, folder: str) -> DataFrame:

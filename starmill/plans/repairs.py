@@ -92,7 +92,7 @@ def repair_star_keys_from(spark: SparkSession, folder: str) -> DataFrame:
 def counted_bronze(bronze: DataFrame) -> DataFrame:
     """The landing columns of the rows that each ``batch_folder``'s last run
     wrote; rows of earlier ``run_id`` are left over from failed runs."""
-    runs = drop_duplicate_rows(bronze.select("batch_folder", "run_id"))
+    runs = drop_duplicate_rows(bronze.select("batch_folder", "run_id"), "batch_folder")
     last = runs.groupBy("batch_folder").agg(F.max("run_id").alias("run_id"))
     return bronze.join(last, ["batch_folder", "run_id"]).select(*S.LANDING_COLUMNS)
 

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmill import schema as S
+from starmill.operators.csv_lines import PLACE, conform, parse_lines
+from starmill.operators.dimension import latest_rows
 from starmill.operators.transforms import filter_range
 from starmill.operators.watermark import bookmark_value
 from starmill.plans import extract as X
-from starmill.plans.landing import conform_lines
 from starmill.plans.loads import seeded_star
 from starmill.plans.silver import build_silver
-from starmill.plans.star import Star, load_dimensions, load_fact
+from starmill.plans.star import Star, for_each_dimension, load_dimension, load_fact
 from starmill.session import run_dir
 from starmill.sources import paths, sales
 from starmill.streaming.sinks import EpochTable, batch_partition
@@ -118,15 +119,14 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
             if grown is not None:
                 raise ValueError(f"file {grown[0]} was landed before and has new lines")
             df = df.join(files, "file_name", "left_anti")
-        conformed = conform_lines(df)
+        conformed = conform(parse_lines(df), keep=[*PLACE, "line"])
+        conformed = conformed.withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))
         staged = f"{batch_partition(f'{quarantine_root}/_staged', batch_id)}/{uuid.uuid4().hex}"
         conformed.write.mode("errorifexists").parquet(staged)
         c = s.read.parquet(staged)
         c.where(F.col("error").isNull()).select(*S.LANDING_COLUMNS).write.mode("overwrite").parquet(
             batch_partition(landing_root, batch_id))
-        bad = c.where(F.col("error").isNotNull()).join(
-            df.select("file_name", "line_no", "line"), ["file_name", "line_no"], "left")
-        bad.select("file_name", "line_no", F.col("error").alias("reason"), "line").write.mode(
+        c.where(F.col("error").isNotNull()).select("file_name", "line_no", F.col("error").alias("reason"), "line").write.mode(
             "overwrite").parquet(batch_partition(f"{quarantine_root}/lines", batch_id))
         df.select("file_name", "line_no").write.mode("overwrite").parquet(
             batch_partition(processed_root, batch_id))
@@ -135,34 +135,59 @@ def land_file_stream(spark: SparkSession, lines_dir: str, landing_root: str,
     _run(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(per_batch))
 
 
+# Folders that a micro-batch's dates are dealt into.
+DATE_FOLDERS = 16
+
+
+def _load_members(star: Star, new: DataFrame, spec: S.DimensionSpec, state_root: str, batch_id: int) -> None:
+    """Load a dimension from one micro-batch's rows. Where the latest name counts,
+    each member's latest one so far and its date are kept from batch to batch,
+    since the new rows may be older than what came before."""
+    if spec.attribute is None or spec.attribute_rule != "latest":
+        load_dimension(star, new, spec)
+        return
+    state = EpochTable(star.spark, f"{state_root}/{spec.name}")
+    rows, earlier = new.select(spec.business_key, "Date_ID", spec.attribute), state.read(before=batch_id)
+    state.write(latest_rows(rows if earlier is None else earlier.unionByName(rows), spec), batch_id)
+    ids = rows.select(spec.business_key).distinct()
+    load_dimension(star, state.read(before=batch_id + 1).join(ids, spec.business_key, "left_semi"), spec)
+
+
 def star_load_stream(spark: SparkSession, landing_dir: str, star: Star, checkpoint: str,
                      file_glob: str | None = None, max_files: int | None = None) -> None:
     """Keep the star current over the landing stream.
 
     The bookmark at the stream's first start is its lower bound for good, kept
     beside the checkpoint, so rows that arrive out of order are loaded too. Each
-    micro-batch adds its silver rows to those received, then updates the
-    dimensions from them and rebuilds the fact rows of the dates it touched,
-    since a merge replaces measures. Any split of the rows into micro-batches
-    gives the same star, and replaying a batch after a failure changes nothing.
+    micro-batch stores its silver rows by date, updates the members it has rows
+    of, and rebuilds the fact rows of the dates it touched from all rows stored
+    for them, since a merge replaces measures. So its cost follows the new rows
+    and their dates, not all that has been received. Any split of the rows into
+    micro-batches gives the same star, and replaying a batch changes nothing.
     """
-    bound, received = f"{checkpoint}-lower-bound", f"{checkpoint}-received"
+    bound, received, members = (f"{checkpoint}-{n}" for n in ("lower-bound", "received", "members"))
     if not paths.exists(spark, bound):
         paths.publish_text(spark, bound, json.dumps(star.bookmark()))
     lower = json.loads(paths.read_text(spark, bound))
-    schema = T.StructType([*S.SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    schema = T.StructType([*S.SILVER_SCHEMA.fields, T.StructField("batch_id", T.LongType()),
+                           T.StructField("days", T.LongType())])
+    days = F.pmod(F.xxhash64("Date_ID"), F.lit(DATE_FOLDERS))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         own = batch_partition(received, batch_id)
-        build_silver(filter_range(df, "Date_ID", lower, None)).write.mode("overwrite").parquet(own)
-        new = df.sparkSession.read.schema(S.SILVER_SCHEMA).parquet(own)
-        top = new.agg(F.max("Date_ID")).first()[0]
+        silver = build_silver(filter_range(df, "Date_ID", lower, None)).withColumn("days", days)
+        (silver.hint("rebalance", "days").write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("days").parquet(own))
+        new = df.sparkSession.read.schema(schema).parquet(own)
+        dates = new.select("days", "Date_ID").distinct().checkpoint()
+        top = dates.agg(F.max("Date_ID")).first()[0]
         if top is None:
             return
-        silver = (df.sparkSession.read.schema(schema).parquet(received)
-                  .where(F.col("batch_id") <= batch_id).select(*S.SILVER_SCHEMA.names))
-        load_dimensions(star, silver)
-        load_fact(star, silver.join(new.select("Date_ID").distinct(), "Date_ID", "left_semi"))
+        for_each_dimension(lambda spec: _load_members(star, new, spec, members, batch_id))
+        stored = df.sparkSession.read.schema(schema).parquet(received).where(F.col("batch_id") <= batch_id)
+        # Only folders with one of the dates are read.
+        touched = [r["days"] for r in dates.select("days").distinct().collect()]
+        load_fact(star, stored.where(F.col("days").isin(touched)).join(dates, ["days", "Date_ID"], "left_semi"))
         X.advance_watermark(star.gold, top)
 
     _run(landing_stream(spark, landing_dir, file_glob, max_files).writeStream

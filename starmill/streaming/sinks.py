@@ -23,13 +23,15 @@ class EpochTable:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/e{batch_id:012d}")
 
-    def latest_path(self) -> str | None:
+    def latest_path(self, before: int | None = None) -> str | None:
+        """The latest committed batch, or the latest one before batch ``before``."""
         done = [d for d in paths.child_dirs(self.spark, self.root)
-                if d.startswith("e") and paths.is_committed(self.spark, f"{self.root}/{d}")]
+                if d.startswith("e") and (before is None or int(d[1:]) < before)
+                and paths.is_committed(self.spark, f"{self.root}/{d}")]
         return f"{self.root}/{max(done)}" if done else None
 
-    def read(self) -> DataFrame | None:
-        p = self.latest_path()
+    def read(self, before: int | None = None) -> DataFrame | None:
+        p = self.latest_path(before)
         return self.spark.read.parquet(p) if p else None
 
 

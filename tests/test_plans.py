@@ -1,10 +1,16 @@
 """Physical plans: filters reach the scan, scans read only needed columns,
 top-k limits groups before the shuffle, and ranking is range-partitioned."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
+from starmill import schema as S
+from starmill.operators.dimension import batch_members
 from starmill.operators.ranking import with_positions
-from starmill.plans import extract, reports
+from starmill.plans import audits, extract, loads, reports
+from starmill.sources import sales
 
 
 def _plan(df):
@@ -33,3 +39,37 @@ def test_positions_spread_over_partitions(spark):
     per_part = ranked.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert len(per_part) > 1
     assert sorted(r.pos for r in ranked.collect()) == list(range(1, 5001))
+
+
+@pytest.mark.parametrize("query", [
+    audits.branch_name_versions_from, audits.dealer_name_versions_from, audits.dealer_first_last_sale_from,
+    audits.branch_dealer_pairs_from, audits.inactive_dealers_from, audits.new_members_by_date_from,
+    audits.bronze_batch_inventory_from])
+def test_rows_are_hashed_before_texts_are_sorted(spark, small_dir, query):
+    plan = query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for branch in plan.split("FileScan")[:-1]:  # the operator that takes in the scanned rows comes last
+        aggregates = re.findall(r"(\w+)Aggregate\(", branch)
+        assert not aggregates or aggregates[-1] == "Hash", plan
+
+
+def test_member_names_are_hashed_before_they_are_sorted(spark, small_dir):
+    rows = sales.landing(spark, small_dir)
+    plan = _plan(batch_members(rows, S.DIM_DEALER))
+    assert re.findall(r"(\w+)Aggregate\(", plan)[-2:] == ["Hash", "Hash"]
+
+
+def test_backfill_reads_each_window_alone(spark, small_dir, tmp_path):
+    rows = sales.landing(spark, small_dir)
+    windows = loads.stage_windows(rows, "DT02000", 150, str(tmp_path / "windows"))
+    ids = sorted({r[0] for r in rows.where("Date_ID > 'DT02000'").select("Date_ID").collect()})
+    assert [upper for _, upper in windows] == [*ids[149::150], *([ids[-1]] if len(ids) % 150 else [])]
+    found = [{r[0] for r in spark.read.parquet(f).select("Date_ID").collect()} for f, _ in windows]
+    assert found == [set(ids[i:i + 150]) for i in range(0, len(ids), 150)]
+
+
+def test_report_order_with_missing_values(spark):
+    # Made-up totals: missing years come first, and missing totals last within a year.
+    rows = [(2021, "b", 5), (None, "a", 1), (2020, "c", None), (2021, "d", 9), (2020, "e", -1), (None, "f", 7), (2021, None, None)]
+    silver = spark.createDataFrame(rows, "Year int, BranchName string, Units_Sold long").repartition(4)
+    got = [tuple(r) for r in reports.units_by_year_branch(silver).collect()]
+    assert got == [(None, "f", 7), (None, "a", 1), (2020, "e", -1), (2020, "c", None), (2021, "d", 9), (2021, "b", 5), (2021, None, None)]
