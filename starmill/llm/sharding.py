@@ -7,10 +7,10 @@ bit, so small ones stay whole and a growing corpus splits few of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.common import small_side
+from starmill.llm.common import small_side, unused_name
 from starmill.session import ensure_checkpoint_dir
 
 LIMIT_BYTES = 64 * 1024 * 1024
@@ -18,18 +18,23 @@ LIMIT_BYTES = 64 * 1024 * 1024
 BITS = 16
 
 
+def _hash() -> Column:
+    """Rows without an id, or that share one, still go to different shards."""
+    return F.xxhash64("doc_id", "text")
+
+
 def shard_documents(docs: DataFrame, limit_bytes: int = LIMIT_BYTES) -> DataFrame:
     """``doc_id, bytes, shard, depth, shard_bytes`` for every row of ``docs``
     (``doc_id, text``).
 
     ``bytes`` is the text's length in UTF-8 (NULL: 0), ``shard`` an ``s`` and
     the ``depth`` bits that its documents' hashes share. No shard exceeds the
-    limit unless all its rows have the same id: a single longer document, or
-    repeated rows, which stay together.
+    limit unless all its rows have the same id and text: a single longer
+    document, or repeated rows, which stay together.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-                       F.xxhash64("doc_id").alias("hash")).checkpoint()
+                       _hash().alias("hash")).checkpoint()
     placed = []
     for known in range(0, 64, BITS):
         # Bytes for each value of the next bits, then for each of its prefixes.
@@ -63,22 +68,25 @@ def shard_documents(docs: DataFrame, limit_bytes: int = LIMIT_BYTES) -> DataFram
 
 def write_shards(docs: DataFrame, path: str, limit_bytes: int = LIMIT_BYTES) -> DataFrame:
     """Write ``docs`` as Parquet with one folder per shard, rows without an id
-    included. Returns them as read back, with their ``shard``."""
+    included. Returns them as read back, with their shard as the last column: ``shard``,
+    or a longer name if ``docs`` has a column of that name."""
     shards = shard_documents(docs, limit_bytes).select("shard").distinct().checkpoint()
     # The bits that even the least split shard has lead to the few that may fit.
     known = shards.agg(F.min(F.length("shard"))).first()[0] or 1
-    bits = F.concat(F.lit("s"), F.lpad(F.bin(F.xxhash64("doc_id")), 64, "0"))
-    fits = (F.substring("_bits", 1, known) == F.substring("shard", 1, known)) & F.col("_bits").startswith(F.col("shard"))
-    placed = docs.withColumn("_bits", bits).join(small_side(shards), fits).drop("_bits")
+    name, bits = unused_name(docs, "shard"), unused_name(docs, "_bits")
+    own, shard = F.col(bits), F.col(name)
+    fits = (F.substring(own, 1, known) == F.substring(shard, 1, known)) & own.startswith(shard)
+    hashed = docs.withColumn(bits, F.concat(F.lit("s"), F.lpad(F.bin(_hash()), 64, "0")))
+    placed = hashed.join(small_side(shards.toDF(name)), fits).drop(bits)
     # Unlike a plain repartition, this deals a large shard out to several tasks.
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    placed.hint("rebalance", name).write.partitionBy(name).parquet(path)
     return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def sharded_documents(shards: DataFrame) -> DataFrame:
-    """The columns of :func:`shard_documents`, from what the shards hold."""
+    """The columns of :func:`shard_documents`, from what :func:`write_shards` wrote."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    rows = shards.select("doc_id", size.alias("bytes"), "shard").checkpoint()
+    rows = shards.select("doc_id", size.alias("bytes"), F.col(shards.columns[-1]).alias("shard")).checkpoint()
     sizes = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")).checkpoint()
     return (rows.join(small_side(sizes), "shard")
             .select("doc_id", "bytes", "shard", (F.length("shard") - 1).alias("depth"), "shard_bytes"))

@@ -1,29 +1,28 @@
 """URL filtering by rules and, where no rule fits, by path templates.
 
-Per host, the segments of the paths form a tree. A segment value that many of
-its siblings share stays as it is; the others (page numbers, titles) become one
-wildcard branch. The pages that rules decide serve as labelled examples: each
-branch has a share of blocked ones. A branch that does not differ
-significantly from its parent is merged with it, and the others' shares are
-smoothed towards the parent's. Templates with a high share are rejected.
+The pages that rules decide serve as labelled examples. Per host, the segments
+of the paths form a tree, which grows wherever labelled pages below a branch
+disagree. Of the values that a segment takes there, those whose pages are
+blocked significantly more or less often than the branch's stand alone, and all
+others, such as page numbers and titles, are alike and become one wildcard.
+Each template's share of blocked pages is smoothed towards that of the branch
+above, and templates with a high share are rejected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Depth of the tree; the rest of a longer path counts as its last segment.
-LEVELS = 3
-# A segment value is kept if it has so many pages and such a share of its siblings'.
-SUPPORT = 5
-SHARE = 0.02
-# Weight of the parent's share, in labelled pages.
+from starmill.llm.common import small_side
+
+# Weight of the share above, in labelled pages.
 SMOOTHING = 10.0
-# Standard errors by which a branch must differ from its parent to stand alone.
+# Standard errors by which a value's pages must differ from all of the branch's.
 DIFFERENT = 2.0
 REJECT = 0.5
 
@@ -47,60 +46,64 @@ def matching_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*(F.when(fits(r), F.lit(r)) for r in ordered), F.lit(None).cast("string"))
 
 
+def _shares(rows: DataFrame) -> DataFrame:
+    """``node, purity, mixed``: the smoothed share of blocked pages of each branch,
+    and whether its labelled pages disagree."""
+    bad, known = F.coalesce(F.sum("blocked"), F.lit(0)), F.count("blocked")
+    return rows.groupBy("node").agg(
+        ((bad + SMOOTHING * F.max("above")) / (known + SMOOTHING)).alias("purity"),
+        ((bad > 0) & (bad < known)).alias("mixed"))
+
+
+def _standing_alone(rows: DataFrame) -> DataFrame:
+    """``node, segment, literal`` for the values of ``segment`` that keep their
+    name: those that differ from their branch, and a branch's only one."""
+    values = (rows.groupBy("node", "segment")
+              .agg(F.max("purity").alias("p"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"), F.count("blocked").alias("known")))
+    # The 1 keeps a few labelled pages from making a difference.
+    error = F.sqrt(F.col("known") * F.col("p") * (1 - F.col("p")) + 1)
+    different = values.where(F.abs(F.col("bad") - F.col("known") * F.col("p")) > DIFFERENT * error).select("node", "segment")
+    only = (values.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.first("segment").alias("segment"))
+            .where("n = 1").select("node", "segment"))
+    return different.unionByName(only).distinct().withColumn("literal", F.col("segment"))
+
+
 def with_templates(pages: DataFrame) -> DataFrame:
-    """Add the branches ``n0`` (the host) to ``n3`` (the page's template) of the
-    tree for ``host`` and ``path``. A path that ends early stays at its branch."""
-    segments = F.split(F.substring("path", 2, 1 << 30), "/")
-    rows = pages.withColumns({"segments": segments, "n0": F.col("host")})
-    for level in range(1, LEVELS + 1):
-        parent, node = f"n{level - 1}", f"n{level}"
-        segment = (F.get("segments", F.lit(level - 1)) if level < LEVELS else
-                   F.nullif(F.array_join(F.slice("segments", level, 1 << 20), "/"), F.lit("")))
-        rows = rows.withColumn("segment", segment)
-        counts = rows.where("segment IS NOT NULL").groupBy(parent, "segment").count()
-        totals = counts.groupBy(parent).agg(F.sum("count").alias("total"))
-        kept = (counts.where(F.col("count") >= SUPPORT).join(totals, parent)
-                .where(F.col("count") >= SHARE * F.col("total"))
-                .select(parent, "segment", F.col("segment").alias("literal")))
-        branch = F.concat(parent, F.lit("/"), F.coalesce("literal", F.lit("*")))
-        rows = (rows.join(kept, [parent, "segment"], "left")
-                .withColumn(node, F.when(F.col("segment").isNull(), F.col(parent)).otherwise(branch))
-                .drop("literal"))
-    return rows.drop("segment", "segments")
-
-
-def rejected_share(rows: DataFrame) -> DataFrame:
-    """``n3, purity``: the smoothed share of blocked pages for every template.
-    ``rows`` has the branches and ``blocked`` (1, 0, or NULL if unlabelled)."""
-    branches = [f"n{i}" for i in range(LEVELS + 1)]
-    stats = (rows.groupBy(*branches)
-             .agg(F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"), F.count("blocked").alias("known"))
-             .checkpoint())
-    bad, known = stats.agg(F.sum("bad"), F.sum("known")).first()
-    estimate = F.lit((bad or 0) / known if known else 0.0)
-    for branch in branches:
-        of = Window.partitionBy(branch)
-        b, n = F.sum("bad").over(of), F.sum("known").over(of)
-        error = F.sqrt((estimate * (1 - estimate) + 0.01) / F.greatest(n, F.lit(1)))
-        own = (b + SMOOTHING * estimate) / (n + SMOOTHING)
-        alike = (n == 0) | (F.abs(b / F.greatest(n, F.lit(1)) - estimate) <= DIFFERENT * error)
-        stats = stats.withColumn("purity", F.when(alike, estimate).otherwise(own))
-        estimate = F.col("purity")
-    return stats.select(branches[-1], "purity")
+    """Add ``template`` and ``purity`` to pages with ``host``, ``path`` and
+    ``blocked`` (1, 0, or NULL if no rule fits).
+
+    The tree is as deep as labelled pages below a branch disagree and paths go
+    on. A page belongs to the last branch on its path.
+    """
+    bad, known = pages.agg(F.sum("blocked"), F.count("blocked")).first()
+    columns, level, done = pages.columns, 0, []
+    rows = pages.withColumns({"node": F.col("host"), "above": F.lit((bad or 0) / known if known else 0.0),
+                              "segments": F.split(F.substring("path", 2, 1 << 30), "/")})
+    while True:
+        rows = rows.join(small_side(_shares(rows).checkpoint()), "node").withColumn("segment", F.get("segments", F.lit(level)))
+        goes_on = F.col("mixed") & F.col("segment").isNotNull()
+        done.append(rows.where(~goes_on).select(*columns, F.col("node").alias("template"), "purity"))
+        rows = rows.where(goes_on).checkpoint()
+        if rows.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        name = F.concat("node", F.lit("/"), F.coalesce("literal", F.lit("*")))
+        rows = (rows.join(small_side(_standing_alone(rows).checkpoint()), ["node", "segment"], "left")
+                .select(*columns, name.alias("node"), F.col("purity").alias("above"), "segments"))
+        level += 1
 
 
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str]) -> DataFrame:
     """``page_id, host, path, rule, verdict, template`` for every row of
     ``pages`` (``page_id, url``). The verdict is that of the longest fitting
     rule, or else of the page's template: ``block`` if its smoothed share of
-    blocked pages is at least a half, ``allow`` if not."""
+    blocked pages is at least a half, ``allow`` if not. Rows are judged one by
+    one, so rows that repeat an id, or have none, each have a verdict. Of two
+    rules of equal length the first in text order counts. A NULL or malformed
+    URL has an empty host and path, and a template as any other."""
     host, path = url_parts(F.col("url"))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule = matching_rule(F.col("host"), F.col("path"), [*allow, *block])
     blocked = F.when(F.col("rule").isNotNull(), F.col("rule").isin(list(block)).cast("int"))
-    rows = with_templates(parts.withColumn("rule", rule).withColumn("blocked", blocked)).checkpoint()
-    judged = rows.join(rejected_share(rows), f"n{LEVELS}")
+    judged = with_templates(parts.withColumn("rule", rule).withColumn("blocked", blocked).checkpoint())
     bad = F.coalesce(F.col("blocked") == 1, F.col("purity") >= REJECT)
-    return judged.select("page_id", "host", "path", "rule",
-                         F.when(bad, "block").otherwise("allow").alias("verdict"),
-                         F.col(f"n{LEVELS}").alias("template"))
+    return judged.select("page_id", "host", "path", "rule", F.when(bad, "block").otherwise("allow").alias("verdict"), "template")

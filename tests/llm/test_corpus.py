@@ -206,6 +206,66 @@ def test_url_verdicts(spark):
     assert url_filter.judge_urls(pages.limit(0), ["org/"], []).count() == 0
 
 
+def plain_tree(pages):
+    """{page: (template, purity)} from {page: (host, path, blocked or None)}, branch by branch."""
+    out = {}
+
+    def grow(node, members, level, above):
+        labels = [pages[i][2] for i in members if pages[i][2] is not None]
+        purity = (sum(labels) + 10 * above) / (len(labels) + 10)
+        below = {}
+        for i in members:
+            segments = pages[i][1][1:].split("/")
+            if len(set(labels)) == 2 and level < len(segments):
+                below.setdefault(segments[level], []).append(i)
+            else:
+                out[i] = node, pytest.approx(purity)
+        branches = {}
+        for value, some in below.items():
+            own = [pages[i][2] for i in some if pages[i][2] is not None]
+            apart = abs(sum(own) - len(own) * purity) > 2 * (len(own) * purity * (1 - purity) + 1) ** 0.5
+            branches.setdefault(value if apart or len(below) == 1 else "*", []).extend(some)
+        for value, some in branches.items():
+            grow(f"{node}/{value}", some, level + 1, purity)
+
+    labels = [p[2] for p in pages.values() if p[2] is not None]
+    for host in {p[0] for p in pages.values()}:
+        grow(host, [i for i, p in pages.items() if p[0] == host], 0, sum(labels) / len(labels))
+    return out
+
+
+def test_templates_equal_a_plain_tree(spark):
+    pick = random.Random(4)
+    pages = {}
+    for i in range(1500):
+        path = [pick.choice("ab"), pick.choice(["x", "y", str(i)]), pick.choice(["spam", "news", str(i % 9)]), *["deep"] * pick.randrange(3), str(i)]
+        path = path[:pick.randrange(1, 8)]
+        blocked = int("spam" in path or (path[0] == "b" and "y" in path)) if pick.random() < 0.4 else None
+        pages[i] = pick.choice(["s.net", "t.net", "u.net", ""]), "/" + "/".join(path), blocked
+    df = spark.createDataFrame([(i, *p) for i, p in pages.items()], "page_id long, host string, path string, blocked int")
+    got = {r["page_id"]: (r["template"], r["purity"]) for r in url_filter.with_templates(df).collect()}
+    assert got == plain_tree(pages) and any(t.endswith("/spam") for t, _ in got.values())
+
+
+def test_deep_sections_have_verdicts_of_their_own(spark):
+    rows = [(i, f"http://s.net/a/b/{s}/{i}") for i, s in enumerate(["spam", "news"] * 40)]
+    # A small section of a large host, with labelled pages enough.
+    rows += [(1000 + i, f"http://s.net/a/c/{i}") for i in range(3000)] + [(5000 + i, f"http://s.net/a/small/{i}") for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    block = [f"s.net/a/b/spam/{i}" for i in range(0, 40, 2)] + [f"s.net/a/small/{i}" for i in range(10, 30)]
+    got = url_filter.judge_urls(pages, ["s.net/a/b/news/1", "s.net/a/b/news/3", "s.net/a/c/1"], block).collect()
+    verdicts = {(r["path"].rsplit("/", 1)[0], r["verdict"]) for r in got if r["rule"] is None}
+    assert verdicts == {("/a/b/spam", "block"), ("/a/b/news", "allow"), ("/a/c", "allow"), ("/a/small", "block")}
+
+
+def test_shards_of_rows_without_ids_and_clashing_columns(spark, tmp_path):
+    rows = [(None, f"{i:050d}", "s", i) for i in range(200)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, shard string, _bits int")
+    written = sharding.write_shards(df, f"{tmp_path}/shards", 500)
+    assert written.columns[:4] == df.columns and sorted(written.select(df.columns).collect()) == sorted(df.collect())
+    assert sharding.sharded_documents(written).agg(F.max("shard_bytes")).first()[0] <= 500
+
+
 def test_listed_files_are_not_joined_into_one_task(spark):
     files = spark.createDataFrame([(f"f{i}",) for i in range(8)], "path string")
     assert one_task_each(files).select(F.spark_partition_id()).distinct().count() == 8
