@@ -12,8 +12,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from starmill.llm.common import Remembered
 
 # Remembered per task: parts of texts between white space, and words in them.
-# Full, both take about 200 MB.
-PARTS, WORDS = 170_000, 340_000
+# Full, both take about 250 MB.
+PARTS, WORDS = 340_000, 340_000
 
 # The tokenizer's own split pattern, written for text of ASCII and accented
 # Latin letters only.
