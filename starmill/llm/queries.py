@@ -22,7 +22,7 @@ from starmill.llm import (
     warc,
 )
 from starmill.llm.common import is_held_out
-from starmill.llm.contamination import is_contaminated, item_finder, n_hit
+from starmill.llm.contamination import find_items, is_contaminated, n_hit
 from starmill.llm.tokens import read_definition
 from starmill.session import ensure_checkpoint_dir, run_dir
 
@@ -96,8 +96,8 @@ def shards_from(spark: SparkSession, folder: str) -> DataFrame:
 
 def contamination_from(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages found in every document."""
-    find = item_finder(table(spark, folder, "benchmark"))
-    found = table(spark, folder, "documents").select("doc_id", find(F.col("text")).alias("f"))
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = find_items(docs, table(spark, folder, "benchmark"), "f")
     f = F.col("f")
     return found.select("doc_id", "f.n_words", n_hit(f).alias("n_hit"),
                         F.size("f.items").cast("long").alias("n_items"),

@@ -3,6 +3,7 @@ labels. All texts are made up for the tests."""
 
 import hashlib
 import os
+import pickle
 import random
 import zlib
 from base64 import b32encode
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from starmill.llm import near_dup, packing, queries, quality, sharding, token_files, topk, toxicity, url_filter, warc
 from starmill.llm.common import is_held_out, one_task_each
-from starmill.llm.contamination import is_contaminated, item_finder, n_hit
+from starmill.llm.contamination import find_items, is_contaminated, n_hit, searchers
 from starmill.llm.tokens import WordEncoder, read_definition
 from starmill.session import shared_dir
 
@@ -172,8 +173,8 @@ def test_contamination_equals_brute_force(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     split = lambda t: "".join(c if c.isascii() and c.isalnum() or ord(c) > 127 else " " for c in (t or "")).lower().split()
     for block in (1000, 60):
-        find = item_finder(bench, block_bytes=block)
-        for r in docs.select("doc_id", find("text").alias("f")).select("doc_id", "f", n_hit(F.col("f")).alias("n"), is_contaminated(F.col("f")).alias("bad")).collect():
+        searched = find_items(docs, bench, "f", block_bytes=block)
+        for r in searched.select("doc_id", "f", n_hit(F.col("f")).alias("n"), is_contaminated(F.col("f")).alias("bad")).collect():
             doc, hit, found = split(texts[r["doc_id"]]), set(), set()
             for item, text in items:
                 w = split(text)
@@ -187,6 +188,18 @@ def test_contamination_equals_brute_force(spark):
             assert r["bad"] == (len(hit) > 0 and 20 * len(hit) >= len(doc))
 
 
+def test_search_tables_stay_near_the_size_of_the_items():
+    items = [(str(i), " ".join(words(i, 400, 50_000))) for i in range(500)]
+    text = sum(len(t) for _, t in items)
+    (tables,) = searchers(items, 13)
+    assert len(pickle.dumps(tables)) < 6 * text
+    copies = [(str(i), items[0][1]) for i in range(50)]  # one text under many ids
+    (tables,) = searchers(copies, 13)
+    found = list(tables.find([b"x", *items[0][1].encode().split(), b"y"]))
+    assert [start for start, _ in found] == list(range(1, 389))
+    assert all(ids == {str(i) for i in range(50)} for _, ids in found)
+
+
 def test_url_verdicts(spark):
     urls = {0: "https://A.Example.ORG/es/1?x=/en", 1: "http://example.org/en/15", 2: "http://example.org/en/2",
             3: "http://x.com/de/9", 4: "ftp://x.com/fr/", 5: "no scheme", 6: None, 7: "", 8: "http://org", 9: "http://myorg/x", 10: "a://b.org/#c://d"}
