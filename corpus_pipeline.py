@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm import near_dup, packing, quality, toxicity
 from starmill.llm.common import keep_where, small_side, stage, unused_name
-from starmill.llm.contamination import is_contaminated, item_finder
+from starmill.llm.contamination import find_items, is_contaminated
 from starmill.llm.queries import learning_labels, table, tokenizer_file
 from starmill.llm.tokens import read_definition
 
@@ -44,8 +44,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that don't consist of benchmark items to a twentieth or more."""
-    find = item_finder(table(spark, folder, "benchmark"))
-    return keep_where(docs, find(F.col("text")), lambda v: ~is_contaminated(v))
+    found = unused_name(docs, "_found")
+    searched = find_items(docs, table(spark, folder, "benchmark"), found)
+    return searched.where(~is_contaminated(F.col(found))).drop(found)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
