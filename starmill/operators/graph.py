@@ -27,7 +27,11 @@ def bipartite_components(edges: DataFrame, left: str, right: str,
         rl = e.join(labels.withColumnRenamed("node", "l"), "l").groupBy("r").agg(
             F.min("label").alias("rlabel"))
         nl = e.join(rl, "r").groupBy(F.col("l").alias("node")).agg(F.min("rlabel").alias("label"))
-        hop = nl.select(F.col("node").alias("_via"), F.col("label").alias("_far"))
+        # Most labels are final early on, also that of a component with a large
+        # share of all nodes. Only the others are joined, which are few.
+        hop = (nl.select(F.col("label").alias("_via")).distinct()
+               .join(nl.where(F.col("label") < F.col("node")), F.col("_via") == F.col("node"))
+               .select("_via", F.col("label").alias("_far")))
         nl = nl.join(hop, F.col("label") == F.col("_via"), "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_far"), F.col("label"))).alias("label"))
         nl = nl.checkpoint()
