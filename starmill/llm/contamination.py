@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from starmill.llm.common import stage, text_function
 
 # UTF-8 text of the items that are searched for in one pass.
-BLOCK_BYTES = 32_000_000
+BLOCK_BYTES = 16_000_000
 
 # Words are runs of a-z (upper case lowered), 0-9 and everything outside ASCII.
 _WORD_BYTES = bytes(b | 0x20 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32
@@ -50,14 +50,15 @@ class Searcher:
         sizes = np.array([len(own) for _, own in items])
         self.ends = np.cumsum(sizes)
         self.text = b" ".join(words)
-        self.begin = np.cumsum([0, *(len(w) + 1 for w in words)])
+        self.begin = np.zeros(len(words) + 1, np.int64)
+        np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1, out=self.begin[1:])
         place = np.arange(len(words)) - np.repeat(self.ends - sizes, sizes)
         left = np.repeat(sizes, sizes) - place
 
         # A pair ends a pattern unless it stands near the start of its item.
         far = length - self.block
         pairs = np.flatnonzero(left >= self.block)
-        keys = np.fromiter((crc32(self._run(i, self.block)) for i in pairs.tolist()), np.uint64, len(pairs))
+        keys = np.fromiter((crc32(self._run(i, self.block)) for i in memoryview(pairs)), np.uint64, len(pairs))
         jumps = np.minimum(np.maximum(far - place[pairs], 0), 255)
         nearest_last = np.argsort(-jumps, kind="stable")
         slots = 1 << (2 * len(words)).bit_length()
@@ -68,7 +69,7 @@ class Searcher:
         # Patterns in order of their last pair, then of all their words.
         first = np.flatnonzero(left >= length)
         last = keys[np.searchsorted(pairs, first + far)]
-        whole = np.fromiter((crc32(self._run(i, length)) for i in first.tolist()), np.uint64, len(first))
+        whole = np.fromiter((crc32(self._run(i, length)) for i in memoryview(first)), np.uint64, len(first))
         hashes = last << np.uint64(32) | whole
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.first = hashes[order], first[order].astype(np.uint32)
@@ -109,9 +110,9 @@ class Searcher:
 def searchers(items: list[tuple[str | None, str]], window: int) -> list[Searcher]:
     """Tables for (item id, text) pairs, one for each length of pattern. An
     item with fewer words than ``window`` is a single pattern."""
-    by_length = defaultdict(list)
+    by_length, known = defaultdict(list), {}
     for item, text in items:
-        if words := words_of(text):
+        if words := [known.setdefault(w, w) for w in words_of(text)]:  # one object for equal words
             by_length[min(window, len(words))].append((item, words))
     return [Searcher(n, own) for n, own in by_length.items()]
 
