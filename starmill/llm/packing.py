@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.llm.common import map_rows, stage
-from starmill.llm.tokens import WordEncoder
+from starmill.llm.tokens import shared_encoder
 
 # Pieces numbered in one task; a more frequent length is split.
 NUMBERED_TOGETHER = 20_000
@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = 2048, end_id:
     width = 4 * capacity
 
     def make():
-        encoder = WordEncoder(sent.value)
+        encoder = shared_encoder(sent.value)
 
         def step(batch):
             for doc_id, text in zip(batch["doc_id"], batch["text"]):

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmill.llm.common import map_rows, one_task_each, stage
 from starmill.llm.files import create, open_file
-from starmill.llm.tokens import WordEncoder
+from starmill.llm.tokens import shared_encoder
 from starmill.session import run_dir
 
 MAGIC = b"TOKDAC01"
@@ -122,7 +122,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int = 2, folder:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches):
-        encoder, part, number = WordEncoder(sent.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = shared_encoder(sent.value), TaskContext.get().partitionId(), 0
         ids, texts, size = [], [], 0
 
         def close():

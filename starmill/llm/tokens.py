@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 from sys import byteorder
 
 import numpy as np
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from starmill.llm.common import Remembered
 
-# Remembered per task: parts of texts between white space, and words in them.
+# Remembered per worker: parts of texts between white space, and words in them.
 # Full, both take about 250 MB.
 PARTS, WORDS = 340_000, 340_000
 
@@ -54,6 +55,12 @@ class WordEncoder:
         return ids.tobytes()
 
     def part(self, part: str) -> bytes:
+        # Most parts are a plain word, or one and a last sign.
+        if part.isascii() and part.isprintable():
+            if part.isalpha():
+                return self.words[part.lower()]
+            if part[:-1].isalpha():
+                return self.words[part[:-1].lower()] + self.words[part[-1]]
         if _PLAIN.fullmatch(part) and "<|" not in part:
             return b"".join(map(self.words.__getitem__, _PIECES.findall(part.lower())))
         return self.whole(part)
@@ -66,6 +73,13 @@ class WordEncoder:
         return b"".join(map(self.parts.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process. Spark's workers run many tasks, and
+    later ones find the words of earlier ones encoded."""
+    return WordEncoder(definition)
+
+
 def read_definition(path: str) -> str:
     """The tokenizer file's text (a few MB), to be sent along with tasks."""
     with open(path, encoding="utf-8") as f:
