@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.plans.silver import build_silver
+from starmill.session import ensure_checkpoint_dir
 from starmill.sources import sales
 
 PRICE_FEATURES = ["model_category", "Branch_ID", "Year"]
@@ -23,45 +24,62 @@ def priced_rows(silver: DataFrame) -> DataFrame:
     return silver.where(ok).select(*PRICE_FEATURES, F.log("RevPerUnit").alias("log_price"))
 
 
-def price_pipeline(reg_param: float = 0.0) -> Pipeline:
+# Categories and branches up to which the normal equations are solved at once.
+# Their matrix grows with the square of that number, so more are fitted in steps.
+DIRECT_LEVELS = 1000
+
+
+def price_cells(rows: DataFrame) -> DataFrame:
+    """Mean log price and number of the rows of each (category, branch, year).
+    Weighted by that number they determine the same model as the rows."""
+    ensure_checkpoint_dir(rows.sparkSession)
+    return rows.groupBy(*PRICE_FEATURES).agg(
+        F.avg("log_price").alias("log_price"), F.count(F.lit(1)).alias("rows")).checkpoint()
+
+
+def price_pipeline(reg_param: float = 0.0, solver: str = "normal") -> Pipeline:
     """Log price = intercept + category effect + branch effect + year trend,
-    fitted by distributed least squares (one pass building the normal
-    equations). Unseen categories or branches fall into an extra level."""
-    idx = StringIndexer(inputCols=["model_category", "Branch_ID"], outputCols=["_cat_i", "_br_i"],
+    fitted to cells by distributed least squares. Unseen categories or branches
+    fall into an extra level."""
+    idx = StringIndexer(inputCols=["_cat", "_br"], outputCols=["_cat_i", "_br_i"],
                         handleInvalid="keep", stringOrderType="alphabetAsc")
     enc = OneHotEncoder(inputCols=["_cat_i", "_br_i"], outputCols=["_cat_v", "_br_v"],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=["_cat_v", "_br_v", "_year"], outputCol="features")
-    lr = LinearRegression(featuresCol="features", labelCol="log_price", predictionCol="_pred",
-                          regParam=reg_param, solver="normal", standardization=False)
+    lr = LinearRegression(featuresCol="features", labelCol="log_price", predictionCol="_pred", weightCol="rows",
+                          regParam=reg_param, solver=solver, standardization=False, maxIter=1000, tol=1e-12)
     return Pipeline(stages=[idx, enc, vec, lr])
 
 
-def _with_year(df: DataFrame) -> DataFrame:
-    return df.withColumn("_year", F.col("Year").cast("double"))
+def _with_inputs(df: DataFrame) -> DataFrame:
+    """Add what the pipeline reads. An encoded value names a feature, and a name
+    can't be empty, as the category of a model like ``-M5`` is."""
+    return df.withColumns({"_cat": F.concat(F.lit("="), "model_category"), "_br": F.concat(F.lit("="), "Branch_ID"),
+                           "_year": F.col("Year").cast("double")})
+
+
+def _fit_cells(cells: DataFrame, reg_param: float = 0.0) -> PipelineModel:
+    levels = cells.agg(F.count_distinct("model_category") + F.count_distinct("Branch_ID")).first()[0]
+    return price_pipeline(reg_param, "normal" if levels <= DIRECT_LEVELS else "l-bfgs").fit(_with_inputs(cells))
 
 
 def fit_price_model(silver: DataFrame, reg_param: float = 0.0) -> PipelineModel:
-    return price_pipeline(reg_param).fit(_with_year(priced_rows(silver)))
+    return _fit_cells(price_cells(priced_rows(silver)), reg_param)
 
 
 def predict_prices(model: PipelineModel, df: DataFrame) -> DataFrame:
     """``predicted_rev_per_unit`` for rows with the three features."""
-    out = model.transform(_with_year(df))
+    out = model.transform(_with_inputs(df))
     return out.withColumn("predicted_rev_per_unit", F.exp("_pred")).drop(
-        "_year", "_cat_i", "_br_i", "_cat_v", "_br_v", "features", "_pred")
+        "_cat", "_br", "_year", "_cat_i", "_br_i", "_cat_v", "_br_v", "features", "_pred")
 
 
 def model_price_regression(silver: DataFrame) -> DataFrame:
     """Fit the price model and price every (category, branch, year) seen in
     sales, beside the observed geometric-mean price and row count."""
-    rows = priced_rows(silver)
-    model = fit_price_model(silver)
-    cells = rows.groupBy(*PRICE_FEATURES).agg(
-        F.exp(F.avg("log_price")).alias("observed_rev_per_unit"),
-        F.count(F.lit(1)).alias("rows"))
-    return predict_prices(model, cells).select(
-        *PRICE_FEATURES, "predicted_rev_per_unit", "observed_rev_per_unit", "rows")
+    cells = price_cells(priced_rows(silver))
+    return predict_prices(_fit_cells(cells), cells).select(
+        *PRICE_FEATURES, "predicted_rev_per_unit", F.exp("log_price").alias("observed_rev_per_unit"), "rows")
 
 
 def model_price_regression_from(spark: SparkSession, folder: str) -> DataFrame:

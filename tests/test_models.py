@@ -59,6 +59,20 @@ def test_price_model_equals_least_squares(spark, small_dir):
         assert r.predicted_rev_per_unit == pytest.approx(expect, rel=1e-6)
 
 
+def test_price_model_takes_empty_names_and_many_branches(spark, monkeypatch):
+    # Made-up sales whose price is exactly category x branch; one category and one branch are empty texts.
+    recs = [_sale(b, "DLR1", m, p * q * 1000, 1000, y, 1)
+            for m, p in (("-M5", 3), ("Aro-M1", 5), ("Bex-M1", 8))
+            for b, q in (("", 2), ("BR1", 7), ("BR2", 9)) for y in (2020, 2021)]
+    silver = build_silver(_rows(spark, recs))
+    for direct in (pricing.DIRECT_LEVELS, 0):
+        monkeypatch.setattr(pricing, "DIRECT_LEVELS", direct)
+        got = pricing.model_price_regression(silver).collect()
+        assert len(got) == 18 and {r.model_category for r in got} == {"", "Aro", "Bex"}
+        for r in got:
+            assert r.predicted_rev_per_unit == pytest.approx(r.observed_rev_per_unit, rel=1e-6)
+
+
 def test_price_model_beats_the_mean_on_held_out_rows(spark, data_root):
     silver = build_silver(spark.read.parquet(f"{data_root}/sf0.01/sales_landing.parquet"))
     train, test = silver.randomSplit([0.8, 0.2], seed=7)
