@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill import schema as S
 from starmill.operators.lookup import attribute_by_key
 from starmill.operators.ranking import with_positions
-from starmill.operators.transforms import drop_duplicate_rows
+from starmill.operators.transforms import deal_rows, drop_duplicate_rows
 from starmill.plans.silver import build_silver
 from starmill.plans.star import denormalize
 from starmill.sources import sales
@@ -20,7 +20,7 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_exact_duplicates(rows: DataFrame) -> DataFrame:
     """Rows occurring more than once (all eleven columns equal, NULL equal to NULL)."""
-    return (rows.groupBy(*S.LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return (deal_rows(rows, *S.LANDING_COLUMNS).groupBy(*S.LANDING_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1))
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmill import schema as S
+from starmill.operators import transforms
 from starmill.operators.dimension import batch_members
 from starmill.operators.ranking import with_positions
 from starmill.plans import audits, extract, loads, reports
@@ -52,6 +53,17 @@ def test_rows_are_hashed_before_texts_are_sorted(spark, small_dir, query):
         assert not aggregates or aggregates[-1] == "Hash", plan
 
 
+@pytest.mark.parametrize("query", [
+    audits.landing_exact_duplicates_from])
+def test_rows_are_dealt_before_they_are_grouped(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 700)
+    parts = sales.landing(spark, small_dir).count() // 700 + 1
+    plan = _plan(query(spark, small_dir))
+    steps = re.findall(r"Aggregate\(|Exchange hashpartitioning\(.*REPARTITION_BY_NUM", plan)
+    assert steps[-1].startswith("Exchange"), plan  # the operator that takes in the scanned rows comes last
+    assert 1 < int(re.search(r", (\d+)\), REPARTITION", steps[-1])[1]) <= parts
+
+
 def test_member_names_are_hashed_before_they_are_sorted(spark, small_dir):
     rows = sales.landing(spark, small_dir)
     plan = _plan(batch_members(rows, S.DIM_DEALER))
