@@ -131,7 +131,8 @@ def _per_day(rows: DataFrame, *keys: str) -> DataFrame:
     """Sales rows and units of each combination of ``keys`` and Date_ID. Spark sorts
     rows to find the least or greatest text; this needs no order, and leaves at
     most a calendar's worth of rows per member to sort."""
-    return rows.groupBy(*keys, "Date_ID").agg(F.count(F.lit(1)).alias("n"), F.sum("Units_Sold").alias("units"))
+    return (deal_rows(rows, *keys, "Date_ID").groupBy(*keys, "Date_ID")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("Units_Sold").alias("units")))
 
 
 def _name_versions(rows: DataFrame, bk: str, attribute: str) -> DataFrame:
