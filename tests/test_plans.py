@@ -55,7 +55,7 @@ def test_rows_are_hashed_before_texts_are_sorted(spark, small_dir, query):
 
 @pytest.mark.parametrize("query", [
     audits.landing_exact_duplicates_from, audits.branch_dealer_pairs_from,
-    audits.dealer_first_last_sale_from])
+    audits.dealer_first_last_sale_from, audits.dealer_name_versions_from])
 def test_rows_are_dealt_before_they_are_grouped(spark, small_dir, monkeypatch, query):
     monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 700)
     parts = sales.landing(spark, small_dir).count() // 700 + 1
