@@ -13,13 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, text_function
-from starmill.llm.labelled import training_sample
+from starmill.llm.common import map_rows, small_side, text_function
+from starmill.operators.ranking import with_positions
 
-# Labelled documents learned from, at most; their measures take about 10 MB.
-SAMPLE_DOCS = 20_000
-PAIRS = 100_000
+# Labelled documents that are compared with each other at once, and how many of
+# them should at least be good, and bad.
+GROUP_DOCS = 2000
+RARE_DOCS = 50
 # Score of a document whose strength lies exactly at the threshold.
 THRESHOLD = 0.7
 
@@ -73,38 +75,83 @@ class QualityModel:
         return text_function(make, "score double")
 
 
-def fit(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, decay: float = 1e-3, steps: int = 25) -> QualityModel:
-    """Learn from measures ``x`` and whether each document is good. Without
-    both good and bad ones, every document gets the threshold's score."""
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(x.shape[1]), 0.0)
-    random = np.random.default_rng(0)
-    scale = x.std(axis=0) + 1e-2
-    win, lose = (random.choice(np.flatnonzero(side), pairs) for side in (good, ~good))
-    gap = (x[win] - x[lose]) / scale
-    w = np.zeros(x.shape[1])
-    for _ in range(steps):  # Newton's method
-        p = 1 / (1 + np.exp(-np.clip(gap @ w, -30, 30)))
-        slope = gap.T @ (p - 1) / pairs + decay * w
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / pairs + decay * np.eye(len(w))
-        move = np.linalg.solve(curve, slope)
-        w -= move
+def _total(df: DataFrame, make: Callable[[], Callable[[dict], np.ndarray]]) -> np.ndarray:
+    """The sum of the vectors that ``make()`` gives for parts of ``df``. Spark adds
+    them up, in ascending order, so that repeated runs agree to the last bit."""
+    def one_row():
+        step = make()
+        return lambda batch: [(step(batch).tolist(),)]
+    parts = map_rows(df, one_row, "v array<double>").select(F.posexplode("v").alias("at", "v"))
+    added = F.aggregate(F.array_sort(F.collect_list("v")), F.lit(0.0), lambda a, b: a + b)
+    return np.array([r["v"] for r in parts.groupBy("at").agg(added.alias("v")).orderBy("at").collect()])
+
+
+def _matrix(rows: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(rows)).reshape(len(rows), -1)
+
+
+def deal_groups(rows: DataFrame, sides: dict[int, int], size: int = GROUP_DOCS) -> DataFrame:
+    """Measured documents dealt into groups of about ``size``, as lists ``good`` and
+    ``bad``. Every document is in a group; those of a rare side are in several, so
+    that each group has both. ``sides`` gives the number of documents by label."""
+    groups = -(-sum(sides.values()) // size)
+    times = {label: min(groups, -(-RARE_DOCS * groups // n)) for label, n in sides.items()}
+    again = F.when(F.col("label") == 1, times[1]).otherwise(times[0])
+    dealt = rows.select("x", "label", F.explode(F.sequence(F.lit(0), again - 1)).alias("n"), "doc_id").select(
+        "x", "label", F.pmod(F.xxhash64("doc_id") + F.col("n"), F.lit(groups)).alias("group"))
+    side = lambda label: F.sort_array(F.collect_list(F.when(F.col("label") == label, F.col("x"))))
+    return dealt.groupBy("group").agg(side(1).alias("good"), side(0).alias("bad")).checkpoint()
+
+
+def fit(groups: DataFrame, scale: np.ndarray, decay: float = 1e-3, steps: int = 25) -> np.ndarray:
+    """Weights of the measures, from all pairs of a good and a bad document that
+    share a group. Each of Newton's steps is one pass over the groups."""
+    w = np.zeros(len(scale))
+    for _ in range(steps):
+        def make(w=w):
+            def pairs(good, bad):
+                if not good or not bad:
+                    return np.zeros(1 + len(w) + len(w) ** 2)
+                a, b = _matrix(good) / scale, _matrix(bad) / scale
+                p = 1 / (1 + np.exp(-np.clip((a @ w)[:, None] - b @ w, -30, 30)))
+                v = p * (1 - p)
+                cross = a.T @ v @ b
+                curve = (a.T * v.sum(axis=1)) @ a + (b.T * v.sum(axis=0)) @ b - cross - cross.T
+                slope = a.T @ (p - 1).sum(axis=1) - b.T @ (p - 1).sum(axis=0)
+                return np.concatenate([[p.size], slope, curve.ravel()])
+            return lambda batch: sum(map(pairs, batch["good"], batch["bad"]))
+        total = _total(groups, make)
+        slope, curve = np.split(total[1:] / total[0], [len(w)])
+        move = np.linalg.solve(curve.reshape(len(w), -1) + decay * np.eye(len(w)), slope + decay * w)
+        w = w - move
         if np.abs(move).max() < 1e-6:
             break
-    model = QualityModel(w / scale, 0.0)
-    s = np.sort(model.strength(x))
-    # Halfway between the two documents at the quantile that the labels set.
-    at = int((~good).sum())
-    model.threshold = float((s[at - 1] + s[at]) / 2)
-    return model
+    return w / scale
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, max_docs: int = SAMPLE_DOCS) -> QualityModel:
-    """Learn from ``labels`` (``doc_id, label``, 1 for good) of ``docs``. Ties in
-    strength share a score; empty texts are scored like any other."""
+def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from all ``labels`` (``doc_id, label``, 1 for good, 0 for bad) of
+    ``docs``. Without both good and bad ones, every document gets the threshold's
+    score. Ties in strength share a score; empty texts are scored like any other."""
     def make():
-        return lambda batch: ((measures(t).tolist(), y) for t, y in zip(batch["text"], batch["label"]))
-    rows = map_rows(training_sample(docs, labels, max_docs), make, "x array<double>, label int").toPandas()
-    if rows.empty:
+        return lambda batch: ((i, measures(t).tobytes(), y) for i, t, y in zip(batch["doc_id"], batch["text"], batch["label"]))
+    chosen = (labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+              .select(F.col("doc_id").cast("long"), F.col("label").cast("int")))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(small_side(chosen), "doc_id")
+    rows = map_rows(texts, make, "doc_id long, x binary, label int").checkpoint()
+    sides = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    if len(sides) < 2:
         return QualityModel(np.zeros(len(measures(None))), 0.0)
-    return fit(np.stack(rows["x"]), rows["label"].to_numpy() == 1)
+
+    def squares():
+        return lambda batch: np.concatenate([(x := _matrix(batch["x"])).sum(axis=0), (x * x).sum(axis=0)])
+    mean, square = np.split(_total(rows, squares) / sum(sides.values()), 2)
+    scale = np.sqrt(np.maximum(square - mean**2, 0)) + 1e-2
+    model = QualityModel(fit(deal_groups(rows, sides), scale), 0.0)
+
+    def strengths():
+        return lambda batch: ((float(s),) for s in model.strength(_matrix(batch["x"])))
+    # Halfway between the two documents at the quantile that the labels set.
+    ranked = with_positions(map_rows(rows.select("x"), strengths, "s double"), ["s"])
+    beside = ranked.where(F.col("position").isin(sides[0], sides[0] + 1)).agg(F.avg("s")).first()[0]
+    return QualityModel(model.weights, beside)

@@ -334,6 +334,16 @@ def test_classifiers_on_held_out_labels(spark, data_root, learn, column, thresho
     assert odd.select(nothing("text")["score"]).count() == 5
 
 
+def test_quality_is_learned_from_every_label(spark):
+    # Made-up texts, one bad in ten. The threshold lies where as many pass as are good, among all of them.
+    pick = random.Random(5)
+    rows = [(i, "".join(pick.choices("aB7-,.!?;: ", k=200)), int(i % 10 > 0)) for i in range(22_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(8)
+    model = quality.learn_quality(docs, docs.select("doc_id", "label"))
+    passed = docs.where(model.scorer()("text")["score"] >= quality.THRESHOLD)
+    assert passed.count() == sum(r[2] for r in rows)
+
+
 def test_pipeline_keeps_columns_and_reduces(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = queries.table(spark, folder, "documents").withColumn("_value", F.lit(1)).withColumn("kept", F.lit(2))
