@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.llm import near_dup, packing, quality, toxicity
-from starmill.llm.common import keep_where, small_side, stage, unused_name
+from starmill.llm.common import keep_where, stage, unused_name
 from starmill.llm.contamination import find_items, is_contaminated
 from starmill.llm.queries import learning_labels, table, tokenizer_file
 from starmill.llm.tokens import read_definition
+from starmill.operators.transforms import small_side
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

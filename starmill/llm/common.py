@@ -13,9 +13,6 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 
 from starmill.session import run_dir
 
-# Rows of a few numbers each up to which a join side is broadcast (about
-# 30 MB); longer sides are shuffled.
-BROADCAST_ROWS = 1_000_000
 # Rows that a Python task takes apart, and hands back, at once. A row may hold a
 # long text or its token ids, so few are in memory as Python objects.
 ROWS_AT_ONCE = 500
@@ -110,12 +107,6 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for a broadcast if it has at most ``limit`` rows. Takes
-    staged or checkpointed rows, since it counts them."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def one_task_each(files: DataFrame) -> DataFrame:
     """A staged list of files (``path``), dealt out to as many tasks as it has
     rows. The number is given because adaptive execution would otherwise judge

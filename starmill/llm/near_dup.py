@@ -26,8 +26,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, small_side, stage
+from starmill.llm.common import map_rows, stage
 from starmill.operators.graph import bipartite_components
+from starmill.operators.transforms import small_side
 from starmill.session import ensure_checkpoint_dir
 
 SHINGLE = 5

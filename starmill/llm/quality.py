@@ -15,8 +15,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, small_side, text_function
+from starmill.llm.common import map_rows, text_function
 from starmill.operators.ranking import with_positions
+from starmill.operators.transforms import small_side
 
 # Labelled documents that are compared with each other at once, and how many of
 # them should at least be good, and bad.

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.common import small_side, unused_name
+from starmill.llm.common import unused_name
+from starmill.operators.transforms import small_side
 from starmill.session import ensure_checkpoint_dir
 
 LIMIT_BYTES = 64 * 1024 * 1024

@@ -18,7 +18,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.common import small_side
+from starmill.operators.transforms import small_side
 
 # Weight of the share above, in labelled pages.
 SMOOTHING = 10.0

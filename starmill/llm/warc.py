@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.llm.common import map_rows, one_task_each, small_side, stage
+from starmill.llm.common import map_rows, one_task_each, stage
 from starmill.llm.files import create, open_file
+from starmill.operators.transforms import small_side
 from starmill.session import ensure_checkpoint_dir, run_dir
 
 # Bytes of records, before compression, after which an archive is closed.

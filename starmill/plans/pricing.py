@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmill.operators.transforms import small_side
 from starmill.plans.silver import build_silver
 from starmill.session import ensure_checkpoint_dir
 from starmill.sources import sales
@@ -101,26 +102,30 @@ def revenue_per_unit_anomalies(silver: DataFrame, threshold: float = ANOMALY_THR
     plus the (year, month)'s median residual. Residual spread is the median
     absolute deviation per model category. Medians come from mergeable
     quantile sketches, so every step is a partial aggregate and a hot branch
-    or model costs no more than others. Sales that cannot be priced (no
+    or model costs no more than others. Each step's medians are stored and, unless
+    there are very many, sent to the sales, which stay where they are read. Sales that cannot be priced (no
     units, non-positive revenue or units) are not scored.
     """
     ok = (F.col("Revenue") > 0) & (F.col("Units_Sold") > 0) & F.col("Model_ID").isNotNull()
     base = silver.where(ok).withColumn("_lp", F.log("RevPerUnit"))
 
-    def median(c):
-        return F.percentile_approx(c, 0.5, 1000)
+    ensure_checkpoint_dir(silver.sparkSession)
 
-    m = base.groupBy("Model_ID").agg(median("_lp").alias("_m"))
+    def medians(rows, value, name, *keys):
+        found = rows.groupBy(*keys).agg(F.percentile_approx(value, 0.5, 1000).alias(name))
+        return small_side(found.checkpoint())
+
+    m = medians(base, "_lp", "_m", "Model_ID")
     r1 = base.join(m, "Model_ID").withColumn("_r1", F.col("_lp") - F.col("_m"))
-    b = r1.groupBy(F.col("Branch_ID").alias("_bid")).agg(median("_r1").alias("_b"))
+    b = medians(r1, "_r1", "_b", F.col("Branch_ID").alias("_bid"))
     r2 = r1.join(b, F.col("Branch_ID").eqNullSafe(F.col("_bid")), "left")
     r2 = r2.withColumn("_r2", F.col("_r1") - F.coalesce(F.col("_b"), F.lit(0.0)))
-    t = r2.groupBy("Year", "Month").agg(median("_r2").alias("_t"))
+    t = medians(r2, "_r2", "_t", "Year", "Month")
     r3 = r2.join(t, ["Year", "Month"], "left").withColumn(
         "_res", F.col("_r2") - F.coalesce(F.col("_t"), F.lit(0.0)))
     # Year or Month may be NULL: such rows keep no time adjustment.
     r3 = r3.withColumn("_res", F.coalesce(F.col("_res"), F.col("_r2")))
-    s = r3.groupBy(F.col("model_category").alias("_cat")).agg(median(F.abs("_res")).alias("_mad"))
+    s = medians(r3, F.abs("_res"), "_mad", F.col("model_category").alias("_cat"))
     scored = r3.join(s, F.col("model_category").eqNullSafe(F.col("_cat")), "left")
     sigma = F.greatest(F.col("_mad") * F.lit(1.4826), F.lit(1e-9))
     expected = F.exp(F.col("_lp") - F.col("_res"))

@@ -10,7 +10,7 @@ from starmill import schema as S
 from starmill.operators import transforms
 from starmill.operators.dimension import batch_members
 from starmill.operators.ranking import with_positions
-from starmill.plans import audits, extract, loads, reports
+from starmill.plans import audits, extract, loads, pricing, reports
 from starmill.sources import sales
 
 
@@ -65,6 +65,11 @@ def test_rows_are_dealt_before_they_are_grouped(spark, small_dir, monkeypatch, q
     assert 1 < int(re.search(r", (\d+)\), REPARTITION", steps[-1])[1]) <= parts
 
 
+def test_prices_are_judged_where_sales_are_read(spark, small_dir):
+    plan = _plan(pricing.revenue_per_unit_anomalies_from(spark, small_dir))
+    assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 4, plan
+
+
 def test_member_names_are_hashed_before_they_are_sorted(spark, small_dir):
     rows = sales.landing(spark, small_dir)
     plan = _plan(batch_members(rows, S.DIM_DEALER))
