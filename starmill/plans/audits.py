@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill import schema as S
 from starmill.operators.lookup import attribute_by_key
 from starmill.operators.ranking import with_positions
-from starmill.operators.transforms import deal_rows, drop_duplicate_rows
+from starmill.operators.transforms import deal_rows, drop_duplicate_rows, parts_for
 from starmill.plans.silver import build_silver
 from starmill.plans.star import denormalize
 from starmill.sources import sales
@@ -127,16 +127,19 @@ def _span() -> list[Column]:
     return [F.min("Date_ID").alias("first_date_id"), F.max("Date_ID").alias("last_date_id")]
 
 
-def _per_day(rows: DataFrame, *keys: str) -> DataFrame:
+def _per_day(rows: DataFrame, keys: list[str], member: list[str]) -> DataFrame:
     """Sales rows and units of each combination of ``keys`` and Date_ID. Spark sorts
     rows to find the least or greatest text; this needs no order, and leaves at
-    most a calendar's worth of rows per member to sort."""
-    return (deal_rows(rows, *keys, "Date_ID").groupBy(*keys, "Date_ID")
+    most a calendar's worth of rows per member to sort. Those that are equal in
+    ``member`` come in the same part, and more rows make more parts, not larger ones."""
+    parts = parts_for(rows)
+    days = (rows.repartition(parts, *keys, "Date_ID").groupBy(*keys, "Date_ID")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("Units_Sold").alias("units")))
+    return days.repartition(parts, *member)
 
 
 def _name_versions(rows: DataFrame, bk: str, attribute: str) -> DataFrame:
-    return (_per_day(rows.where(F.col(bk).isNotNull()), bk, attribute).groupBy(bk, attribute)
+    return (_per_day(rows.where(F.col(bk).isNotNull()), [bk, attribute], [bk, attribute]).groupBy(bk, attribute)
             .agg(*_span(), F.sum("n").alias("sales_rows")))
 
 
@@ -185,7 +188,8 @@ FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID, DealerName
 
 def dealer_first_last_sale(rows: DataFrame) -> DataFrame:
     """Each dealer's first and last Date_ID, sales rows and number of branches."""
-    return (_per_day(rows.where(F.col("Dealer_ID").isNotNull()), "Dealer_ID", "Branch_ID").groupBy("Dealer_ID")
+    return (_per_day(rows.where(F.col("Dealer_ID").isNotNull()), ["Dealer_ID", "Branch_ID"], ["Dealer_ID"])
+            .groupBy("Dealer_ID")
             .agg(*_span(), F.sum("n").alias("sales_rows"), F.count_distinct("Branch_ID").alias("branches")))
 
 
@@ -202,8 +206,9 @@ FROM sales_landing WHERE Dealer_ID IS NOT NULL GROUP BY Dealer_ID
 
 def branch_dealer_pairs(rows: DataFrame) -> DataFrame:
     """Every branch and dealer pair that traded, with rows, units and Date_ID span."""
-    return (_per_day(rows.where("Branch_ID IS NOT NULL AND Dealer_ID IS NOT NULL"), "Branch_ID", "Dealer_ID")
-            .groupBy("Branch_ID", "Dealer_ID").agg(F.sum("n").alias("sales_rows"), F.sum("units").alias("units"), *_span()))
+    pair = ["Branch_ID", "Dealer_ID"]
+    return (_per_day(rows.where("Branch_ID IS NOT NULL AND Dealer_ID IS NOT NULL"), pair, pair)
+            .groupBy(*pair).agg(F.sum("n").alias("sales_rows"), F.sum("units").alias("units"), *_span()))
 
 
 def branch_dealer_pairs_from(spark: SparkSession, folder: str) -> DataFrame:

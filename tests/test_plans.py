@@ -65,6 +65,13 @@ def test_rows_are_dealt_before_they_are_grouped(spark, small_dir, monkeypatch, q
     assert 1 < int(re.search(r", (\d+)\), REPARTITION", steps[-1])[1]) <= parts
 
 
+@pytest.mark.parametrize("query", [audits.branch_dealer_pairs_from, audits.dealer_first_last_sale_from])
+def test_more_rows_make_more_parts_in_every_step(spark, small_dir, monkeypatch, query):
+    monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 100)
+    exchanges = re.findall(r"Exchange .*", _plan(query(spark, small_dir)))
+    assert len(exchanges) > 1 and all("REPARTITION_BY_NUM" in e for e in exchanges), exchanges
+
+
 def test_prices_are_judged_where_sales_are_read(spark, small_dir):
     plan = _plan(pricing.revenue_per_unit_anomalies_from(spark, small_dir))
     assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 4, plan
