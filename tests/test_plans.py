@@ -65,7 +65,8 @@ def test_rows_are_dealt_before_they_are_grouped(spark, small_dir, monkeypatch, q
     assert 1 < int(re.search(r", (\d+)\), REPARTITION", steps[-1])[1]) <= parts
 
 
-@pytest.mark.parametrize("query", [audits.branch_dealer_pairs_from, audits.dealer_first_last_sale_from])
+@pytest.mark.parametrize("query", [audits.branch_dealer_pairs_from, audits.dealer_first_last_sale_from,
+                                   audits.dealer_name_versions_from])
 def test_more_rows_make_more_parts_in_every_step(spark, small_dir, monkeypatch, query):
     monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 100)
     exchanges = re.findall(r"Exchange .*", _plan(query(spark, small_dir)))
