@@ -13,8 +13,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 from starmill.llm.common import Remembered
 
 # Remembered per worker: parts of texts between white space, and words in them.
-# Full, both take about 250 MB.
-PARTS, WORDS = 340_000, 340_000
+# A part's ids hold those of its words, so only words of many parts are worth
+# keeping as well. Full, both take about 140 MB, for as long as the worker lives.
+PARTS, WORDS = 340_000, 20_000
 
 # The tokenizer's own split pattern, written for text of ASCII and accented
 # Latin letters only.

@@ -52,6 +52,12 @@ def test_top_k_equals_brute_force(spark):
     assert topk.top_k(df.where("vec_id < 0"), df, 5).count() == 0
 
 
+def test_encoder_remembers_few_enough_words_to_keep(definition):
+    encoder = WordEncoder(definition)
+    most = 2 * (encoder.parts.most + encoder.words.most)
+    assert most * 200 <= 150e6  # bytes held as long as a worker lives
+
+
 def test_encoder_equals_tokenizer(definition):
     encoder, pick = WordEncoder(definition), random.Random(2)
     parts = ["a", "B", "É", "ß", "İ", "Σ", "²", "٣", "中", "'s", "'LL", "_", "<|endoftext|>", "\u0301", " ", "\n",
