@@ -11,6 +11,7 @@ from starmill.operators import transforms
 from starmill.operators.dimension import batch_members
 from starmill.operators.ranking import with_positions
 from starmill.plans import audits, extract, loads, pricing, reports
+from starmill.plans.silver import build_silver
 from starmill.sources import sales
 
 
@@ -18,6 +19,16 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _sales(spark):
+    """Made-up sales of a few branches, dealers and models."""
+    n = F.col("id")
+    made = {"Branch_ID": F.format_string("BR%d", n % 7), "Dealer_ID": F.format_string("DLR%d", n % 50),
+            "Model_ID": F.format_string("Izu-M%d", n % 11), "Revenue": n * 100 + 1, "Units_Sold": n % 5 + 1,
+            "Date_ID": F.format_string("DT%05d", n % 40), "Day": (n % 28 + 1).cast("int"), "Month": F.lit(1),
+            "Year": F.lit(2020), "BranchName": F.format_string("B%d", n % 7), "DealerName": F.format_string("D%d", n % 50)}
+    return spark.range(1000).select(*[made[c].alias(c) for c in S.LANDING_COLUMNS])
+
+
 def test_date_range_is_pushed_to_the_scan(spark, small_dir):
     plan = _plan(extract.filter_date_range_from(spark, small_dir))
     assert "PushedFilters: [IsNotNull(Date_ID), GreaterThan(Date_ID,DT02000), LessThanOrEqual(Date_ID,DT02200)]" in plan
@@ -65,19 +76,26 @@ def test_rows_are_dealt_before_they_are_grouped(spark, small_dir, monkeypatch, q
     assert 1 < int(re.search(r", (\d+)\), REPARTITION", steps[-1])[1]) <= parts
 
 
-@pytest.mark.parametrize("query", [audits.branch_dealer_pairs_from, audits.dealer_first_last_sale_from,
-                                   audits.dealer_name_versions_from])
-def test_more_rows_make_more_parts_in_every_step(spark, small_dir, monkeypatch, query):
+@pytest.mark.parametrize("query", [audits.branch_dealer_pairs, audits.dealer_first_last_sale, audits.dealer_name_versions])
+def test_more_rows_make_more_parts_in_every_step(spark, monkeypatch, query):
     monkeypatch.setattr(transforms, "ROWS_AT_ONCE", 100)
-    exchanges = re.findall(r"Exchange .*", _plan(query(spark, small_dir)))
+    exchanges = re.findall(r"Exchange .*", _plan(query(_sales(spark))))
     assert len(exchanges) > 1 and all("REPARTITION_BY_NUM" in e for e in exchanges), exchanges
 
 
-def test_prices_are_judged_where_sales_are_read(spark, small_dir):
-    plan = _plan(pricing.revenue_per_unit_anomalies_from(spark, small_dir))
+def test_prices_are_judged_where_sales_are_read(spark):
+    plan = _plan(pricing.revenue_per_unit_anomalies(build_silver(_sales(spark))))
     assert "Exchange hashpartitioning" not in plan and plan.count("BroadcastHashJoin") == 4, plan
 
 
+def test_batches_broadcast_short_dimensions_only(spark):
+    members = spark.range(50).select(F.format_string("D%03d", "id").alias("Dealer_ID"), F.lit("a").alias("DealerName"),
+                                     F.col("id").alias("dim_dealer_key"))
+    short, long = (_plan(spark.range(9).join(transforms.batch_side(members, most), F.col("id") == F.col("dim_dealer_key")))
+                   for most in (50, 49))
+    assert "BroadcastHashJoin" in short and "Broadcast" not in long
+
+
 def test_member_names_are_hashed_before_they_are_sorted(spark, small_dir):
     rows = sales.landing(spark, small_dir)
     plan = _plan(batch_members(rows, S.DIM_DEALER))
