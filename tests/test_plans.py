@@ -24,8 +24,8 @@ def _sales(spark):
     n = F.col("id")
     made = {"Branch_ID": F.format_string("BR%d", n % 7), "Dealer_ID": F.format_string("DLR%d", n % 50),
             "Model_ID": F.format_string("Izu-M%d", n % 11), "Revenue": n * 100 + 1, "Units_Sold": n % 5 + 1,
-            "Date_ID": F.format_string("DT%05d", n % 40), "Day": (n % 28 + 1).cast("int"), "Month": F.lit(1),
-            "Year": F.lit(2020), "BranchName": F.format_string("B%d", n % 7), "DealerName": F.format_string("D%d", n % 50)}
+            "Date_ID": F.format_string("DT%05d", n % 40), "Day": (n % 28 + 1).cast("int"), "Month": (n % 12 + 1).cast("int"),
+            "Year": (n % 3 + 2020).cast("int"), "BranchName": F.format_string("B%d", n % 7), "DealerName": F.format_string("D%d", n % 50)}
     return spark.range(1000).select(*[made[c].alias(c) for c in S.LANDING_COLUMNS])
 
 
